@@ -92,3 +92,21 @@ def java_double_text(x: str) -> str:
 def decimal4(x: str) -> str:
     """At most four decimals, half-even, no trailing zeros."""
     return f"rtrim(rtrim(printf('%.4f', {x}), '0'), '.')"
+
+
+# Current profiles: the newest version of each customer.
+CURRENT_PROFILES_CTE = (
+    "cur AS (SELECT * FROM profiles "
+    "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) = 1)"
+)
+
+PROFILE_SPEND = ("(0.0 + coalesce(mnt_wines, 0) + coalesce(mnt_fruits, 0) + coalesce(mnt_meat, 0)"
+                 " + coalesce(mnt_fish, 0) + coalesce(mnt_sweets, 0) + coalesce(mnt_gold, 0))")
+
+
+def education_label(x: str = "education") -> str:
+    return f"nullif({trim(x)}, '')"
+
+
+def ratio(num: str, den: str, zero: str = "0.0") -> str:
+    return f"(CASE WHEN ({den}) = 0 OR ({den}) IS NULL THEN {zero} ELSE CAST({num} AS DOUBLE) / ({den}) END)"
