@@ -76,7 +76,8 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
-def with_group_rank(df: DataFrame, group_cols: list[str], order: Column, name: str = "rank") -> DataFrame:
+def with_group_rank(df: DataFrame, group_cols: list[str], order: Column, name: str = "rank",
+                    numbering=F.rank) -> DataFrame:
     """SQL ``RANK()`` of ``order`` within each group, without a per-group task.
 
     A per-group window sorts a whole group in one task, which fails when one
@@ -93,7 +94,7 @@ def with_group_rank(df: DataFrame, group_cols: list[str], order: Column, name: s
     shared_dir(spark)
     sliced = sliced.checkpoint(eager=True)
     local = sliced.withColumn(
-        "_local", F.rank().over(Window.partitionBy(*group_cols, "_slice").orderBy(order)))
+        "_local", numbering().over(Window.partitionBy(*group_cols, "_slice").orderBy(order)))
     sizes = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -122,3 +123,8 @@ def top_k_per_group_with_ties(df: DataFrame, group_cols: list[str], value: str,
     survivors = salted.withColumn("_brank", bucket_rank).where(F.col("_brank") <= k).drop("_brank", "_salt")
     group_rank = F.rank().over(Window.partitionBy(*group_cols).orderBy(F.col(value).desc()))
     return survivors.withColumn(rank_name, group_rank.cast("int")).where(F.col(rank_name) <= k)
+
+
+def with_group_row_number(df: DataFrame, group_cols: list[str], order: Column, name: str = "row_no") -> DataFrame:
+    """``ROW_NUMBER()`` within groups, computed slice by slice like ``with_group_rank``."""
+    return with_group_rank(df, group_cols, order, name, numbering=F.row_number)
