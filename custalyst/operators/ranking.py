@@ -128,3 +128,25 @@ def top_k_per_group_with_ties(df: DataFrame, group_cols: list[str], value: str,
 def with_group_row_number(df: DataFrame, group_cols: list[str], order: Column, name: str = "row_no") -> DataFrame:
     """``ROW_NUMBER()`` within groups, computed slice by slice like ``with_group_rank``."""
     return with_group_rank(df, group_cols, order, name, numbering=F.row_number)
+
+
+def with_group_prefix_sum(df: DataFrame, group_cols: list[str], order: list[Column], value: str,
+                          name: str = "prefix") -> DataFrame:
+    """Exclusive running sum of ``value`` within groups over a sort order.
+
+    Computed slice by slice like ``with_group_rank``: the rows are range
+    partitioned on (group, order), each slice sums locally and a small table
+    of slice totals gives each slice the sum of the earlier slices of its
+    group.  Rows tied on the whole order may be summed in either order.
+    """
+    spark = df.sparkSession
+    keys = [F.col(g).asc_nulls_first() for g in group_cols]
+    shared_dir(spark)
+    sliced = df.orderBy(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    before = Window.partitionBy(*group_cols, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
+    totals = sliced.groupBy(*group_cols, "_slice").agg(F.sum(value).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    joined = local.join(offsets, on=_null_safe_on(local, offsets, group_cols + ["_slice"]), how="inner")
+    return joined.select(*[local[c] for c in df.columns], (offsets["_off"] + local["_local"]).alias(name))
