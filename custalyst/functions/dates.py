@@ -40,7 +40,7 @@ def is_strict_dmy(c: Column | str) -> Column:
     """True when the trimmed text is exactly ``dd-MM-yyyy`` and a real date."""
     text = trimmed(c)
     return F.coalesce(
-        text.rlike(STRICT_DMY) & F.try_to_date(text, F.lit("dd-MM-yyyy")).isNotNull(),
+        text.rlike(STRICT_DMY) & F.try_to_date(text, "dd-MM-yyyy").isNotNull(),
         F.lit(False),
     )
 
