@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custalyst.functions import safe_ratio
+from custalyst.functions import rate_report_line, safe_ratio
 from custalyst.operators.metrics import SPEND_COLUMNS
 from custalyst.operators.profiles import (
     current_profiles, education_label, spend_total, zero, zero_sum,
@@ -42,17 +42,27 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- typed spend
 
 
-def typed_education_totals(profiles: DataFrame) -> DataFrame:
-    """Total spend per education over every profile row (repeats included)."""
+def typed_education_totals(profiles: DataFrame, trim_labels: bool = True) -> DataFrame:
+    """Total spend per education over every row (repeats included).
+
+    ``trim_labels`` trims labels and drops empty ones; without it labels
+    are taken as they are and only nulls are dropped.
+    """
+    label = education_label() if trim_labels else F.col("education")
     return (profiles
-            .select(education_label().alias("education"), spend_total().alias("spend"))
+            .select(label.alias("education"), spend_total().alias("spend"))
             .where(F.col("education").isNotNull())
             .groupBy("education").agg(F.sum("spend").alias("total")))
 
 
+def top_groups_by_typed_spend(customers: DataFrame, k: int = 3, trim_labels: bool = True) -> DataFrame:
+    """Top ``k`` distinct education totals of typed customer rows (``education``, ``mnt_*``)."""
+    return top_k_distinct_values(typed_education_totals(customers, trim_labels), "education", "total", k)
+
+
 def typed_top_education_by_spend(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` distinct education totals on typed rows (ties show the greatest label)."""
-    return top_k_distinct_values(typed_education_totals(_profiles(spark, data_dir)), "education", "total", k)
+    return top_groups_by_typed_spend(_profiles(spark, data_dir), k)
 
 
 def typed_education_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +72,28 @@ def typed_education_spend_ranking(spark: SparkSession, data_dir: str) -> DataFra
     return ranked.select(F.col("position").cast("int"), "education", "total")
 
 
-def typed_web_conversion_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responder web conversion per enrollment year over every typed row."""
-    rows = (_profiles(spark, data_dir)
-            .where((F.col("response") == 1) & F.col("dt_customer").isNotNull()))
-    sums = (rows.groupBy(F.year("dt_customer").alias("year"))
+def responder_conversion_by_year(rows: DataFrame, with_report: bool = False) -> DataFrame:
+    """Web conversion per enrollment year of typed responder rows.
+
+    ``rows`` has ``response`` (1 = responded), ``dt_customer`` (date or
+    timestamp), ``num_web_purchases`` and ``num_web_visits_month``; nulls in
+    the measures count 0, rows without a date are dropped.  The rate is the
+    ratio of the sums (0.0 without visits).  ``with_report`` adds the text
+    line ``year<TAB>rate<TAB>(percent%)``.
+    """
+    kept = rows.where((F.col("response") == 1) & F.col("dt_customer").isNotNull())
+    sums = (kept.groupBy(F.year("dt_customer").alias("year"))
             .agg(zero_sum("num_web_purchases").alias("purchases"),
                  zero_sum("num_web_visits_month").alias("visits")))
-    return sums.withColumn("rate", safe_ratio("purchases", "visits"))
+    out = sums.withColumn("rate", safe_ratio("purchases", "visits"))
+    if with_report:
+        out = out.withColumn("report", rate_report_line("year", "rate"))
+    return out
+
+
+def typed_web_conversion_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responder web conversion per enrollment year over every typed row."""
+    return responder_conversion_by_year(_profiles(spark, data_dir))
 
 
 # ------------------------------------------------------ current-profile views
