@@ -184,3 +184,12 @@ def line_kind() -> Column:
             .when(is_header(), "header")
             .when(field_count() < RATE_MIN_FIELDS, "short")
             .otherwise("record"))
+
+
+def feed_reject_reason() -> Column:
+    """Why a line cannot enter the typed record feed, or null when usable."""
+    return (F.when(is_blank(), "blank")
+            .when(is_header(), "header")
+            .when(field_count() < RATE_MIN_FIELDS, "short")
+            .when(customer_id_text().isNull(), "bad_id")
+            .when(tf(EDUCATION_FIELD) == "", "no_education"))
