@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custalyst.functions import rate_report_line, safe_ratio
+from custalyst.functions import rate_report_line, safe_ratio, trimmed
 from custalyst.operators.metrics import SPEND_COLUMNS
 from custalyst.operators.profiles import (
     current_profiles, education_label, spend_total, zero, zero_sum,
@@ -358,6 +358,24 @@ def household_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(spend_total()).alias("avg_total"))
 
 
+
+def spend_change_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of total spend and education from each profile version to the next.
+
+    Versions are distinct (customer, ``updated_at``) rows; the window is per
+    customer, whose handful of versions are sorted together.
+    """
+    versions = (_profiles(spark, data_dir)
+                .dropDuplicates(["customer_id", "updated_at"])
+                .select("customer_id", F.col("updated_at").cast("timestamp").alias("updated_at"),
+                        spend_total().alias("spend"), trimmed("education").alias("_edu")))
+    w = Window.partitionBy("customer_id").orderBy("updated_at")
+    linked = versions.select(
+        "customer_id", "updated_at", F.lag("updated_at").over(w).alias("prev_updated_at"),
+        (F.col("spend") - F.lag("spend").over(w)).alias("spend_delta"),
+        (~F.col("_edu").eqNullSafe(F.lag("_edu").over(w))).alias("education_changed"))
+    return linked.where(F.col("prev_updated_at").isNotNull())
+
 # Checks in DuckDB SQL over the same tables (see ``sql_snippets``).
 _CUR = "WITH " + _q.CURRENT_PROFILES_CTE
 _EDU = _q.education_label()
@@ -517,3 +535,12 @@ HOUSEHOLD_SPEND_PROFILE_SQL = (
     "avg(coalesce(mnt_meat, 0)) AS avg_meat, avg(coalesce(mnt_gold, 0)) AS avg_gold, "
     "avg(" + _SPEND + ") AS avg_total FROM cur GROUP BY 1, 2"
 )
+
+SPEND_CHANGE_BETWEEN_VERSIONS_SQL = (
+    "WITH d AS (SELECT DISTINCT ON (customer_id, updated_at) customer_id, updated_at, " + _SPEND + " AS spend, "
+    + _q.trim("education") + " AS edu FROM profiles), "
+    "l AS (SELECT customer_id, updated_at, lag(updated_at) OVER w AS prev_updated_at, "
+    "spend - lag(spend) OVER w AS spend_delta, edu IS DISTINCT FROM lag(edu) OVER w AS education_changed "
+    "FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY updated_at)) "
+    "SELECT * FROM l WHERE prev_updated_at IS NOT NULL"
+)

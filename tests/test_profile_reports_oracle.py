@@ -30,6 +30,7 @@ CASES = [
     (pr.rfm_segments, pr.RFM_SEGMENTS_SQL),
     (pr.complaint_rate_by_branch, pr.COMPLAINT_RATE_BY_BRANCH_SQL),
     (pr.household_spend_profile, pr.HOUSEHOLD_SPEND_PROFILE_SQL),
+    (pr.spend_change_between_versions, pr.SPEND_CHANGE_BETWEEN_VERSIONS_SQL),
 ]
 
 
