@@ -112,3 +112,24 @@ def test_regression_matches_least_squares(spark, scratch, sf001):
         c = lookup[r.customer_id]
         pred = beta @ np.array([1.0, c.income, c.kidhome or 0, c.teenhome or 0, 2016 - c.year_birth])
         assert math.isclose(r.predicted_spend, pred, rel_tol=1e-4, abs_tol=1e-3)
+
+
+def test_sampled_estimate_is_unbiased_and_reproducible(spark, sf0001):
+    from custalyst.operators.export_lines import spend_records
+    from custalyst.plans.spend_jobs import sampled_spend_estimate
+    data_dir = os.path.join(data_root(), "sf0.1")
+    exact = {r.education: (r.total, r.n) for r in spend_records(read_table(spark, data_dir, "profile_lines"))
+             .groupBy("education").agg(F.sum("spend").alias("total"), F.count("*").alias("n")).collect()}
+    big = [e for e, (_, n) in exact.items() if n >= 20000]
+    assert big
+    runs = 20
+    sums = {e: 0.0 for e in big}
+    for seed in range(runs):
+        rows = {r.education: r for r in sampled_spend_estimate(spark, data_dir, seed=seed).collect()}
+        for e in big:
+            sums[e] += rows[e].est_total
+    for e in big:
+        assert abs(sums[e] / runs - exact[e][0]) <= 0.06 * exact[e][0]
+    a = sorted(sampled_spend_estimate(spark, data_dir, seed=3).collect())
+    b = sorted(sampled_spend_estimate(spark, data_dir, seed=3).collect())
+    assert a == b
