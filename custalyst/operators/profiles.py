@@ -10,8 +10,17 @@ from custalyst.operators.metrics import SPEND_COLUMNS, row_total
 from custalyst.operators.versions import latest_per_key
 
 
-def current_profiles(profiles: DataFrame, version_count: str | None = None) -> DataFrame:
-    """One row per customer: the version with the greatest ``updated_at``."""
+def current_profiles(profiles: DataFrame, columns: list[str] | tuple[str, ...] | None = None,
+                     version_count: str | None = None) -> DataFrame:
+    """One row per customer: the version with the greatest ``updated_at``.
+
+    ``columns`` limits the carried columns to what the caller needs, so the
+    scan reads only those (plus ``customer_id`` and ``updated_at``) and the
+    shuffle carries narrow rows.
+    """
+    if columns is not None:
+        keep = ["customer_id", "updated_at"] + [c for c in columns if c not in ("customer_id", "updated_at")]
+        profiles = profiles.select(*keep)
     return latest_per_key(profiles, "customer_id", "updated_at", count_versions=version_count)
 
 

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from custalyst.functions import trimmed
 
 
-def distinct_visits(visits: DataFrame) -> DataFrame:
+def distinct_visits(visits: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``visit_id``; redelivered copies are identical, so any copy is the row.
 
-    Planned as an aggregation on ``visit_id`` with partial dedup before the
-    shuffle.
+    With ``columns`` only those (and ``visit_id``) are read and the copies
+    collapse with a hash aggregation on the whole narrow row, which dedups
+    within each task before the shuffle.
     """
-    return visits.dropDuplicates(["visit_id"])
+    if columns is None:
+        return visits.dropDuplicates(["visit_id"])
+    keep = ["visit_id"] + [c for c in columns if c != "visit_id"]
+    return visits.select(*keep).distinct()
 
 
 def utc_day(c: str) -> Column:

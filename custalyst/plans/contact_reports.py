@@ -28,7 +28,7 @@ def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_acceptance_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance rate of decided contacts per campaign and the customer's education."""
     decided = latest_contact_states(_contacts(spark, data_dir)).where(F.col("accepted").isNotNull())
-    profiles = current_profiles(read_table(spark, data_dir, "profiles")).select(
+    profiles = current_profiles(read_table(spark, data_dir, "profiles"), ["education"]).select(
         "customer_id", education_label().alias("education"))
     joined = decided.join(profiles, "customer_id", "left")
     out = joined.groupBy("campaign", "education").agg(
@@ -72,7 +72,8 @@ def contact_frequency_violations(spark: SparkSession, data_dir: str,
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web order revenue and campaign revenue and cost per customer, in one view."""
-    visits = distinct_visits(read_table(spark, data_dir, "site_visits").where(F.col("customer_id").isNotNull()))
+    visits = distinct_visits(read_table(spark, data_dir, "site_visits").where(F.col("customer_id").isNotNull()),
+                             ["customer_id", "purchased", "amount"])
     web = visits.groupBy("customer_id").agg(
         F.count(F.when(F.col("purchased"), 1)).alias("web_orders"),
         F.coalesce(F.sum(F.when(F.col("purchased"), F.col("amount"))), F.lit(0.0)).alias("web_revenue"))

@@ -32,8 +32,8 @@ SEED = 7
 HOLDOUT_MOD = 5
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_profiles(read_table(spark, data_dir, "profiles"))
+def _current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_profiles(read_table(spark, data_dir, "profiles"), columns)
 
 
 def approx_spend_quantiles_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def approx_spend_quantiles_by_education(spark: SparkSession, data_dir: str) -> D
     task and merges them, so a large education is never sorted; with an
     accuracy of 10,000 the rank error is at most 0.01% of the group.
     """
-    cur = (_current(spark, data_dir)
+    cur = (_current(spark, data_dir, ["education", *SPEND_COLUMNS])
            .select(education_label().alias("education"), spend_total().alias("spend"))
            .where(F.col("education").isNotNull()))
     out = cur.groupBy("education").agg(
@@ -62,7 +62,7 @@ def spend_outlier_trimming(spark: SparkSession, data_dir: str, sigmas: float = S
     recompute the current-profile merge.
     """
     shared_dir(spark)
-    spends = (_current(spark, data_dir).select("customer_id", spend_total().alias("spend"))
+    spends = (_current(spark, data_dir, list(SPEND_COLUMNS)).select("customer_id", spend_total().alias("spend"))
               .checkpoint(eager=True))
     conditions: list = []
     first = spends.agg(F.avg("spend").alias("m"), F.stddev_pop("spend").alias("s")).first()
@@ -103,7 +103,7 @@ def customer_spend_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTER
     the Euclidean distance to the assigned centre in standardized units.
     The fitted pipeline is saved for later scoring.
     """
-    data = _spend_features(_current(spark, data_dir))
+    data = _spend_features(_current(spark, data_dir, list(SPEND_COLUMNS)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(SPEND_COLUMNS), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -166,7 +166,9 @@ def response_propensity_scores(spark: SparkSession, data_dir: str, out_dir: str
     for evaluation), saved under the job's folder, loaded back and applied
     to every current profile.
     """
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, [
+        "response", "recency", "income", "accepted_campaigns", "num_web_purchases", "num_web_visits_month",
+        "education", *SPEND_COLUMNS])
     training = current.where((F.col("customer_id") % HOLDOUT_MOD != 0) & F.col("response").isNotNull())
     model_path = f"{output_dir(spark, 'response_propensity_scores', out_dir)}/model"
     train_response_model(training).write().overwrite().save(model_path)
@@ -186,7 +188,7 @@ def spend_regression(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``customer_id, spend, predicted_spend, residual, held_out`` for every
     current profile with those inputs.
     """
-    current = _current(spark, data_dir)
+    current = _current(spark, data_dir, ["income", "kidhome", "teenhome", "year_birth", *SPEND_COLUMNS])
     data = current.select(
         "customer_id", spend_total().alias("spend"), F.col("income").cast("double").alias("income"),
         zero("kidhome").cast("double").alias("kidhome"), zero("teenhome").cast("double").alias("teenhome"),

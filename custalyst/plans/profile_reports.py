@@ -35,8 +35,8 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "profiles")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_profiles(_profiles(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return current_profiles(_profiles(spark, data_dir), columns)
 
 
 # ---------------------------------------------------------------- typed spend
@@ -101,7 +101,7 @@ def typed_web_conversion_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def category_spend_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and spend per category for each education (missing label is a group)."""
-    cur = _current(spark, data_dir).withColumn("education", education_label())
+    cur = _current(spark, data_dir, ["education", *SPEND_COLUMNS]).withColumn("education", education_label())
     sums = [F.sum(zero(c)).alias(n) for c, n in zip(SPEND_COLUMNS, CATEGORY_NAMES)]
     out = cur.groupBy("education").agg(F.count(F.lit(1)).alias("customers"), *sums)
     total = F.lit(0.0)
@@ -112,7 +112,7 @@ def category_spend_by_education(spark: SparkSession, data_dir: str) -> DataFrame
 
 def spend_cube_education_marital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and customers for every education x marital combination, subtotals and total."""
-    cur = (_current(spark, data_dir)
+    cur = (_current(spark, data_dir, ["education", "marital_status", *SPEND_COLUMNS])
            .select(education_label().alias("education"), "marital_status", spend_total().alias("spend")))
     out = cur.cube("education", "marital_status").agg(
         (F.grouping("education") == 0).alias("by_education"),
@@ -130,7 +130,7 @@ def spend_rollup_region_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     size is under the broadcast threshold and falls back to a shuffle join
     otherwise.
     """
-    cur = _current(spark, data_dir).select("branch", spend_total().alias("spend"))
+    cur = _current(spark, data_dir, ["branch", *SPEND_COLUMNS]).select("branch", spend_total().alias("spend"))
     branches = read_table(spark, data_dir, "branches").select(
         F.col("branch_code"), "branch_name", "region")
     joined = cur.join(branches, cur["branch"] == branches["branch_code"], "inner")
@@ -153,7 +153,7 @@ def spend_rollup_region_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_by_branch_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responder web conversion per branch and enrollment year over current profiles."""
-    rows = _current(spark, data_dir).where((F.col("response") == 1) & F.col("dt_customer").isNotNull())
+    rows = _current(spark, data_dir, ["branch", "response", "dt_customer", "num_web_purchases", "num_web_visits_month"]).where((F.col("response") == 1) & F.col("dt_customer").isNotNull())
     sums = rows.groupBy("branch", F.year("dt_customer").alias("year")).agg(
         F.count(F.lit(1)).alias("responders"),
         zero_sum("num_web_purchases").alias("purchases"),
@@ -163,7 +163,7 @@ def conversion_by_branch_and_year(spark: SparkSession, data_dir: str) -> DataFra
 
 def response_rate_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of current customers with a known response who responded, per education."""
-    cur = _current(spark, data_dir).withColumn("education", education_label())
+    cur = _current(spark, data_dir, ["education", "response"]).withColumn("education", education_label())
     out = cur.groupBy("education").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count("response").alias("known"),
@@ -179,7 +179,7 @@ def campaign_acceptance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     ``response``.  One pass computes all twelve counts, then a ``stack``
     turns the single row into six.
     """
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["accepted_campaigns", "response"])
     aggs = [F.count(F.lit(1)).alias("eligible_all")]
     for c in range(1, 6):
         hit = F.coalesce(F.array_contains("accepted_campaigns", F.lit(c)), F.lit(False))
@@ -197,7 +197,7 @@ def campaign_acceptance_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_enrollment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New customers per branch and enrollment year, with growth over the year before."""
-    counts = (_current(spark, data_dir).where(F.col("dt_customer").isNotNull())
+    counts = (_current(spark, data_dir, ["branch", "dt_customer"]).where(F.col("dt_customer").isNotNull())
               .groupBy("branch", F.year("dt_customer").alias("year"))
               .agg(F.count(F.lit(1)).alias("new_customers")))
     prev = counts.select("branch", (F.col("year") + 1).alias("year"),
@@ -209,7 +209,7 @@ def branch_enrollment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers_per_education(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Customers ranked at most ``k`` by spend within their education (ties kept)."""
-    cur = (_current(spark, data_dir)
+    cur = (_current(spark, data_dir, ["education", *SPEND_COLUMNS])
            .select(education_label().alias("education"), "customer_id", spend_total().alias("spend"))
            .where(F.col("education").isNotNull()))
     top = top_k_per_group_with_ties(cur, ["education"], "spend", k, rank_name="spend_rank",
@@ -224,7 +224,7 @@ def customer_spend_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     education never sorts in one task); group sizes and spends are a
     partial aggregation joined back by education.
     """
-    cur = (_current(spark, data_dir)
+    cur = (_current(spark, data_dir, ["education", *SPEND_COLUMNS])
            .select("customer_id", education_label().alias("education"), spend_total().alias("spend")))
     desc = with_group_rank(cur, ["education"], F.col("spend").desc(), "spend_rank")
     asc = with_group_rank(cur.select("customer_id", "education", "spend"), ["education"],
@@ -242,7 +242,7 @@ def customer_spend_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_cohorts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and cumulative customers per enrollment month, with the cohort's mean spend."""
-    cur = _current(spark, data_dir).where(F.col("dt_customer").isNotNull())
+    cur = _current(spark, data_dir, ["dt_customer", *SPEND_COLUMNS]).where(F.col("dt_customer").isNotNull())
     months = cur.groupBy(F.trunc("dt_customer", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("new_customers"), F.avg(spend_total()).alias("avg_spend"))
     # One row per calendar month: a running sum over this tiny table.
@@ -253,7 +253,7 @@ def enrollment_cohorts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_band_spend(spark: SparkSession, data_dir: str, band: float = 10000.0) -> DataFrame:
     """Customers, mean spend and web conversion per yearly income band."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["income", "num_web_purchases", "num_web_visits_month", *SPEND_COLUMNS])
     floor = (F.floor(F.col("income") / F.lit(band)) * F.lit(band)).cast("double")
     out = cur.groupBy(floor.alias("band_floor")).agg(
         F.count(F.lit(1)).alias("customers"), F.avg(spend_total()).alias("avg_spend"),
@@ -273,7 +273,7 @@ def age_band(year_birth: str = "year_birth"):
 
 def age_band_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign response and web conversion per age band (implausible birth years flagged)."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["year_birth", "response", "num_web_purchases", "num_web_visits_month"])
     out = cur.groupBy(age_band().alias("band")).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("response") == 1, 1)).alias("responders"),
@@ -286,7 +286,7 @@ def age_band_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_mix_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of web, catalog, store and deal purchases per education."""
-    cur = _current(spark, data_dir).withColumn("education", education_label())
+    cur = _current(spark, data_dir, ["education", "num_web_purchases", "num_catalog_purchases", "num_store_purchases", "num_deals_purchases"]).withColumn("education", education_label())
     out = cur.groupBy("education").agg(
         zero_sum("num_web_purchases").alias("_web"), zero_sum("num_catalog_purchases").alias("_cat"),
         zero_sum("num_store_purchases").alias("_store"), zero_sum("num_deals_purchases").alias("_deal"))
@@ -309,7 +309,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, scores: int = 5) -> DataFra
     (``with_group_rank`` with no group), so no single task sorts everyone.
     A missing recency compares with nothing and scores 1.
     """
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["recency", "num_web_purchases", "num_catalog_purchases", "num_store_purchases", "num_deals_purchases", *SPEND_COLUMNS])
     purchases = [zero(c).cast("long") for c in
                  ("num_web_purchases", "num_catalog_purchases", "num_store_purchases", "num_deals_purchases")]
     frequency = purchases[0] + purchases[1] + purchases[2] + purchases[3]
@@ -333,7 +333,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, scores: int = 5) -> DataFra
 
 def complaint_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint rate and spend of current customers for every listed branch."""
-    per_branch = _current(spark, data_dir).groupBy("branch").agg(
+    per_branch = _current(spark, data_dir, ["branch", "complain", *SPEND_COLUMNS]).groupBy("branch").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("complain") == 1, 1)).alias("complaints"),
         F.sum(spend_total()).alias("spend"))
@@ -349,7 +349,7 @@ def complaint_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean spend by number of children and teenagers at home."""
-    cur = _current(spark, data_dir)
+    cur = _current(spark, data_dir, ["kidhome", "teenhome", *SPEND_COLUMNS])
     return cur.groupBy("kidhome", "teenhome").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(zero("mnt_wines")).alias("avg_wines"),

@@ -52,7 +52,7 @@ def visit_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_web_conversion_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, purchases, revenue, conversion and known customers per branch and day."""
-    visits = distinct_visits(_visits(spark, data_dir))
+    visits = distinct_visits(_visits(spark, data_dir), ["customer_id", "branch", "started_at", "purchased", "amount"])
     out = visits.groupBy("branch", utc_day("started_at").alias("day")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.count(F.when(F.col("purchased"), 1)).alias("purchases"),
@@ -69,7 +69,7 @@ def order_amount_median_by_branch(spark: SparkSession, data_dir: str) -> DataFra
     come from a range-partitioned row numbering, so a busy branch is spread
     over many tasks; the per-group counts and maxima are plain aggregations.
     """
-    orders = (distinct_visits(_visits(spark, data_dir))
+    orders = (distinct_visits(_visits(spark, data_dir), ["branch", "started_at", "purchased", "amount"])
               .where(F.col("purchased") & F.col("amount").isNotNull())
               .select("branch", F.year("started_at").alias("year"), "amount"))
     numbered = with_group_row_number(orders, ["branch", "year"], F.col("amount").asc(), "_pos")
@@ -82,8 +82,8 @@ def order_amount_median_by_branch(spark: SparkSession, data_dir: str) -> DataFra
 
 def web_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Known customers' visits grouped into sessions split by more than 30 idle minutes."""
-    visits = (distinct_visits(_visits(spark, data_dir).where(F.col("customer_id").isNotNull()))
-              .select("customer_id", "visit_id", "started_at", "pages", "purchased"))
+    visits = distinct_visits(_visits(spark, data_dir).where(F.col("customer_id").isNotNull()),
+                             ["customer_id", "started_at", "pages", "purchased"])
     numbered = with_session_numbers(visits, "customer_id", "started_at", "visit_id", gap_seconds)
     out = numbered.groupBy("customer_id", "session_no").agg(
         F.min("started_at").alias("session_start"), F.max("started_at").alias("session_end"),
@@ -115,7 +115,7 @@ def monthly_active_web_customers(spark: SparkSession, data_dir: str) -> DataFram
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of visit start: delay buckets of arrival, clock-skew rows and the worst delay."""
-    visits = distinct_visits(_visits(spark, data_dir)).withColumn(
+    visits = distinct_visits(_visits(spark, data_dir), ["started_at", "ingested_at"]).withColumn(
         "_delay", micros_between("started_at", "ingested_at"))
     d = F.col("_delay")
     out = visits.groupBy(utc_day("started_at").alias("day")).agg(
@@ -131,9 +131,9 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_reconciliation_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported monthly web visits of current customers against visits actually logged."""
-    cur = current_profiles(read_table(spark, data_dir, "profiles")).select(
+    cur = current_profiles(read_table(spark, data_dir, "profiles"), ["num_web_visits_month"]).select(
         "customer_id", F.col("num_web_visits_month").alias("reported"))
-    logged = (distinct_visits(_visits(spark, data_dir).where(F.col("customer_id").isNotNull()))
+    logged = (distinct_visits(_visits(spark, data_dir).where(F.col("customer_id").isNotNull()), ["customer_id"])
               .groupBy("customer_id").agg(F.count(F.lit(1)).alias("logged_visits")))
     out = cur.join(logged, "customer_id", "left").fillna(0, ["logged_visits"])
     observed = F.col("logged_visits") / F.lit(float(LOG_MONTHS))
@@ -143,7 +143,7 @@ def visit_reconciliation_with_profiles(spark: SparkSession, data_dir: str) -> Da
 
 def revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly web revenue per region and country (branch list joined; unknown branches dropped)."""
-    visits = distinct_visits(_visits(spark, data_dir))
+    visits = distinct_visits(_visits(spark, data_dir), ["branch", "started_at", "purchased", "amount"])
     branches = read_table(spark, data_dir, "branches").select("branch_code", "region", "country_code")
     joined = visits.join(branches, visits["branch"] == branches["branch_code"], "inner")
     paid = F.col("purchased") & F.col("amount").isNotNull()
@@ -162,7 +162,8 @@ def approx_distinct_visitors_daily(spark: SparkSession, data_dir: str) -> DataFr
     A theta sketch per group is exact for small groups and mergeable, so
     partial sketches combine across tasks in bounded memory.
     """
-    visits = distinct_visits(_visits(spark, data_dir).where(F.col("customer_id").isNotNull()))
+    visits = distinct_visits(_visits(spark, data_dir).where(F.col("customer_id").isNotNull()),
+                             ["customer_id", "branch", "started_at"])
     out = visits.groupBy("branch", utc_day("started_at").alias("day")).agg(
         F.theta_sketch_agg("customer_id", THETA_LG_ENTRIES).alias("_sketch"),
         F.count(F.lit(1)).alias("visits"))
