@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from custalyst.functions.text import _col, trimmed
 
-# Text accepted by the export system's number parser (a Java double literal)
-# must contain a digit, unless it is one of the two special words below.
-# Spark's cast accepts the same literals plus lower-case "nan", "inf" and
-# "infinity", which the guard rejects.
-SPECIAL_DOUBLE_WORDS = r"^[+-]?(NaN|Infinity)$"
+# The only spellings of the special values in a Java double literal.  Spark's
+# cast also reads "nan", "inf", "infinity" in any case; those are rejected.
+JAVA_SPECIAL_SPELLINGS = ("NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity")
 
 
 def java_double(c: Column | str) -> Column:
     """Read trimmed text as a Java double literal; null when it is not one.
 
     Accepts ``1e2``, ``12d``, ``0x1p3``, ``NaN`` and ``Infinity``; rejects
-    ``nan``, ``inf``, ``n/a``, ``-`` and the empty string.
+    ``nan``, ``inf``, ``n/a``, ``-`` and the empty string.  Spark's cast uses
+    the same grammar plus lower-case special words, so only a NaN or
+    infinite result needs its spelling checked (a finite result always
+    came from digits); an overflow such as ``1e999`` is a genuine infinity.
     """
     text = trimmed(c)
-    readable = text.rlike(r"\d") | text.rlike(SPECIAL_DOUBLE_WORDS)
-    return F.when(readable, text.try_cast("double"))
+    value = text.try_cast("double")
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    spelled = text.isin(*JAVA_SPECIAL_SPELLINGS) | text.rlike(r"\d")
+    return F.when(~special | spelled, value)
 
 
 def java_double_or_zero(c: Column | str, default: float = 0.0) -> Column:

@@ -24,6 +24,7 @@ from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir, shared_dir
 from custalyst.sinks import sink_ordered_text
 from custalyst.sources import read_table
+from custalyst.sources.tables import spread_rows
 
 
 def first_line(lines: DataFrame) -> str | None:
@@ -68,7 +69,7 @@ def web_conversion_by_year(spark: SparkSession, data_dir: str, out_dir: str | No
                            replace: bool = True) -> DataFrame:
     """Responder web conversion per enrollment year as an ordered text report."""
     out = output_dir(spark, "web_conversion_by_year", out_dir)
-    lines = read_table(spark, data_dir, "profile_lines").select("path", "line_no", "value")
+    lines = spread_rows(read_table(spark, data_dir, "profile_lines").select("path", "line_no", "value"))
     return conversion_report(spark, lines, f"{out}/report", replace=replace)
 
 

@@ -20,6 +20,7 @@ from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir
 from custalyst.sinks.tables import commit_version, read_current, version_path
 from custalyst.sources import read_table
+from custalyst.sources.tables import spread_rows
 
 SNAPSHOT_COLUMNS = ("customer_id", "branch", "education", "marital_status", "income", "dt_customer",
                     "mnt_wines", "mnt_fruits", "mnt_meat", "mnt_fish", "mnt_sweets", "mnt_gold",
@@ -103,7 +104,8 @@ def upsert_line_customers(spark: SparkSession, root: str, lines: DataFrame) -> D
 def line_customer_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current record per customer id merged from re-exported export lines."""
     root = f"{output_dir(spark, 'line_customer_latest', out_dir)}/customers"
-    table = upsert_line_customers(spark, root, read_table(spark, data_dir, "profile_lines"))
+    lines = read_table(spark, data_dir, "profile_lines").select("path", "line_no", "landed_at", "value")
+    table = upsert_line_customers(spark, root, spread_rows(lines))
     return table.select("customer_id", "education", "spend_total",
                         F.size("_positions").cast("long").alias("versions"), "source_path")
 

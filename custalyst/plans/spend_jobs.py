@@ -20,6 +20,12 @@ from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir
 from custalyst.sinks import sink_totals_tsv
 from custalyst.sources import read_table, scan_text_lines
+from custalyst.sources.tables import spread_rows
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines' text, spread over the cores when the scan is coarse."""
+    return spread_rows(read_table(spark, data_dir, "profile_lines").select("value"))
 
 
 def education_spend_totals(lines: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def spend_totals_from_lines(spark: SparkSession, lines: DataFrame, out_path: str
 def spend_totals_by_education(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-education spend totals from raw export lines, stored as ``education<TAB>total``."""
     out = output_dir(spark, "spend_totals_by_education", out_dir)
-    return spend_totals_from_lines(spark, read_table(spark, data_dir, "profile_lines"), f"{out}/totals")
+    return spend_totals_from_lines(spark, _lines(spark, data_dir), f"{out}/totals")
 
 
 def top_groups_by_spend(spark: SparkSession, lines: DataFrame, out: str, k: int = 3) -> DataFrame:
@@ -79,7 +85,7 @@ def top_education_by_spend(spark: SparkSession, data_dir: str, out_dir: str | No
                            k: int = 3) -> DataFrame:
     """Top ``k`` distinct education spend totals from the landed export lines."""
     out = output_dir(spark, "top_education_by_spend", out_dir)
-    return top_groups_by_spend(spark, read_table(spark, data_dir, "profile_lines"), out, k)
+    return top_groups_by_spend(spark, _lines(spark, data_dir), out, k)
 
 
 def top_education_by_spend_from_text(spark: SparkSession, landing: str, out_dir: str,
@@ -96,7 +102,7 @@ def education_spend_ranking(spark: SparkSession, data_dir: str, out_dir: str | N
     in that order over part files that concatenate in order.
     """
     out = output_dir(spark, "education_spend_ranking", out_dir)
-    totals = education_spend_totals(read_table(spark, data_dir, "profile_lines"))
+    totals = education_spend_totals(_lines(spark, data_dir))
     ranked = with_global_position(totals, [F.col("total").desc(), F.col("education").asc()])
     ranked.select(key_total_line("education", "total").alias("value")) \
         .write.mode("overwrite").text(f"{out}/ranking")
@@ -105,7 +111,7 @@ def education_spend_ranking(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def top_education_by_spend_with_ties(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Ordinary top ``k``: educations by total descending, then name; ties are separate rows."""
-    totals = education_spend_totals(read_table(spark, data_dir, "profile_lines"))
+    totals = education_spend_totals(_lines(spark, data_dir))
     return totals.orderBy(F.col("total").desc(), F.col("education").asc()).limit(k)
 
 

@@ -14,6 +14,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, read lazily (filters and columns reach the scan)."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of a data folder, read lazily (filters and columns reach the scan).
+
+    ``spread`` is for tables whose rows are expensive to process (raw text
+    lines): when the files split into fewer scan tasks than the cluster has
+    cores (a file written as one row group cannot be split), the rows are
+    dealt round-robin over the cores before the work starts.  Large inputs
+    already scan in many tasks and are left as they are.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        df = spread_rows(df)
+    return df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
