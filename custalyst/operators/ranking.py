@@ -68,41 +68,73 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     return sorted_df.withColumn(name, position).drop("_part", "_row")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
+def _join_back(big: DataFrame, small: DataFrame, cols: list[str], extra: list[str]) -> DataFrame:
+    """Join ``small`` (keyed by ``cols``, nulls matching nulls) onto ``big``, adding ``extra``.
+
+    The small side's keys are renamed first, so a table derived from
+    ``big`` itself joins without ambiguous columns.
+    """
+    if not cols:
+        raise ValueError("a join key is required")
+    renamed = small.select(*[F.col(c).alias(f"_k_{c}") for c in cols], *extra)
     cond = None
     for c in cols:
-        part = left[c].eqNullSafe(right[c])
+        part = big[c].eqNullSafe(renamed[f"_k_{c}"])
         cond = part if cond is None else cond & part
-    return cond
+    joined = big.join(renamed, on=cond, how="inner")
+    return joined.drop(*[f"_k_{c}" for c in cols])
 
 
-def with_group_rank(df: DataFrame, group_cols: list[str], order: Column, name: str = "rank",
-                    numbering=F.rank) -> DataFrame:
-    """SQL ``RANK()`` of ``order`` within each group, without a per-group task.
+def with_group_row_number(df: DataFrame, group_cols: list[str], order: Column | list[Column],
+                          name: str = "row_no") -> DataFrame:
+    """SQL ``ROW_NUMBER()`` within groups, without sorting a group in one task.
 
     A per-group window sorts a whole group in one task, which fails when one
     group holds a large share of the rows.  Here the rows are range
-    partitioned on (group, order) so that a large group spreads over many
-    tasks while equal keys stay together; each (group, partition) slice is
-    ranked locally and a small table of slice sizes supplies the offset of
-    earlier slices of the same group.  ``order`` is a sort expression such as
-    ``F.col("spend").desc()``; its nulls sort per that expression.
+    partitioned on (group, order, row hash): a large group spreads over many
+    slices, and so does a large set of rows tied on the order, because the
+    row hash splits the tie.  Each (group, slice) is numbered locally and a
+    small table of slice sizes gives the offset of earlier slices of the
+    same group.  The sorted slices are checkpointed once so that the
+    numbering is computed a single time and survives executor loss.
     """
+    orders = list(order) if isinstance(order, (list, tuple)) else [order]
     spark = df.sparkSession
     keys = [F.col(g).asc_nulls_first() for g in group_cols]
-    sliced = df.orderBy(*keys, order).withColumn("_slice", F.spark_partition_id())
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
     shared_dir(spark)
-    sliced = sliced.checkpoint(eager=True)
-    local = sliced.withColumn(
-        "_local", numbering().over(Window.partitionBy(*group_cols, "_slice").orderBy(order)))
+    sliced = (df.withColumn("_tie", tiebreak)
+              .orderBy(*keys, *orders, F.col("_tie"))
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    in_slice = Window.partitionBy(*group_cols, "_slice").orderBy(*orders, F.col("_tie"))
+    local = sliced.withColumn("_local", F.row_number().over(in_slice))
     sizes = sliced.groupBy(*group_cols, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    joined = local.join(offsets, on=_null_safe_on(local, offsets, group_cols + ["_slice"]), how="inner")
-    return joined.select(
-        *[local[c] for c in df.columns],
-        (offsets["_off"] + local["_local"]).cast("int").alias(name),
-    )
+    joined = _join_back(local, offsets, group_cols + ["_slice"], ["_off"])
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))
+
+
+def with_group_rank(df: DataFrame, group_cols: list[str], value: str, descending: bool = False,
+                    name: str = "rank", tie_count: str | None = None) -> DataFrame:
+    """SQL ``RANK()`` of ``value`` within groups: 1 + rows of the group strictly before it.
+
+    Rows are numbered with ``with_group_row_number`` and each (group, value)
+    takes the number of its first row; that lookup is a partial aggregation
+    joined back, so a hot value is combined per task before the shuffle.
+    Nulls sort last and tie with each other.  ``tie_count`` adds the number
+    of rows sharing the row's value.
+    """
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    numbered = with_group_row_number(df, group_cols, [order], "_rn")
+    aggs = [F.min("_rn").alias("_first")]
+    if tie_count:
+        aggs.append(F.count(F.lit(1)).alias(tie_count))
+    firsts = numbered.groupBy(*group_cols, value).agg(*aggs)
+    extra = [tie_count] if tie_count else []
+    joined = _join_back(numbered, firsts, group_cols + [value], ["_first", *extra])
+    return joined.select(*df.columns, F.col("_first").cast("int").alias(name), *extra)
 
 
 def top_k_per_group_with_ties(df: DataFrame, group_cols: list[str], value: str, k: int,
@@ -125,11 +157,6 @@ def top_k_per_group_with_ties(df: DataFrame, group_cols: list[str], value: str,
     return survivors.withColumn(rank_name, group_rank.cast("int")).where(F.col(rank_name) <= k)
 
 
-def with_group_row_number(df: DataFrame, group_cols: list[str], order: Column, name: str = "row_no") -> DataFrame:
-    """``ROW_NUMBER()`` within groups, computed slice by slice like ``with_group_rank``."""
-    return with_group_rank(df, group_cols, order, name, numbering=F.row_number)
-
-
 def with_group_prefix_sum(df: DataFrame, group_cols: list[str], order: list[Column], value: str,
                           name: str = "prefix") -> DataFrame:
     """Exclusive running sum of ``value`` within groups over a sort order.
@@ -142,11 +169,14 @@ def with_group_prefix_sum(df: DataFrame, group_cols: list[str], order: list[Colu
     spark = df.sparkSession
     keys = [F.col(g).asc_nulls_first() for g in group_cols]
     shared_dir(spark)
-    sliced = df.orderBy(*keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
-    before = Window.partitionBy(*group_cols, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie")
+    sliced = (df.withColumn("_tie", tiebreak).orderBy(*keys, *order, F.col("_tie"))
+              .withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True))
+    before = (Window.partitionBy(*group_cols, "_slice").orderBy(*order, F.col("_tie"))
+              .rowsBetween(Window.unboundedPreceding, -1))
     local = sliced.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
     totals = sliced.groupBy(*group_cols, "_slice").agg(F.sum(value).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    joined = local.join(offsets, on=_null_safe_on(local, offsets, group_cols + ["_slice"]), how="inner")
-    return joined.select(*[local[c] for c in df.columns], (offsets["_off"] + local["_local"]).alias(name))
+    joined = _join_back(local, offsets, group_cols + ["_slice"], ["_off"])
+    return joined.select(*df.columns, (F.col("_off") + F.col("_local")).alias(name))

@@ -226,15 +226,14 @@ def customer_spend_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cur = (_current(spark, data_dir, ["education", *SPEND_COLUMNS])
            .select("customer_id", education_label().alias("education"), spend_total().alias("spend")))
-    desc = with_group_rank(cur, ["education"], F.col("spend").desc(), "spend_rank")
-    asc = with_group_rank(cur.select("customer_id", "education", "spend"), ["education"],
-                          F.col("spend").asc(), "_asc_rank").select("customer_id", "_asc_rank")
+    ranked = with_group_rank(cur, ["education"], "spend", descending=True, name="spend_rank", tie_count="_ties")
     groups = cur.groupBy("education").agg(F.count(F.lit(1)).alias("_n"), F.sum("spend").alias("_group_spend"))
-    joined = (desc.join(asc, "customer_id")
-              .join(groups, desc["education"].eqNullSafe(groups["education"]))
+    joined = (ranked.join(groups, ranked["education"].eqNullSafe(groups["education"]))
               .drop(groups["education"]))
+    # Ascending rank (ties sharing the lowest) = 1 + rows with a smaller spend.
+    asc_rank = F.col("_n") - F.col("spend_rank") - F.col("_ties") + 2
     pct = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(
-        (F.col("_asc_rank") - 1).cast("double") / (F.col("_n") - 1).cast("double"))
+        (asc_rank - 1).cast("double") / (F.col("_n") - 1).cast("double"))
     return joined.select(
         "customer_id", "education", "spend", F.col("spend_rank").cast("int"), pct.alias("pct_rank"),
         safe_ratio("spend", "_group_spend", None).alias("share"))
@@ -314,10 +313,10 @@ def rfm_segments(spark: SparkSession, data_dir: str, scores: int = 5) -> DataFra
                  ("num_web_purchases", "num_catalog_purchases", "num_store_purchases", "num_deals_purchases")]
     frequency = purchases[0] + purchases[1] + purchases[2] + purchases[3]
     base = cur.select("customer_id", "recency", frequency.alias("frequency"), spend_total().alias("monetary"))
-    r = with_group_rank(base, [], F.col("recency").desc_nulls_last(), "_r")
+    r = with_group_rank(base, [], "recency", descending=True, name="_r")
     r = r.withColumn("_r", F.when(F.col("recency").isNull(), 1).otherwise(F.col("_r")))
-    f = with_group_rank(base.select("customer_id", "frequency"), [], F.col("frequency").asc(), "_f")
-    m = with_group_rank(base.select("customer_id", "monetary"), [], F.col("monetary").asc(), "_m")
+    f = with_group_rank(base.select("customer_id", "frequency"), [], "frequency", name="_f")
+    m = with_group_rank(base.select("customer_id", "monetary"), [], "monetary", name="_m")
     # N is one number: a count, not the customers themselves.
     n = base.count()
     joined = r.join(f.select("customer_id", "_f"), "customer_id").join(m.select("customer_id", "_m"), "customer_id")

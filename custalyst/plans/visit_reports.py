@@ -72,7 +72,7 @@ def order_amount_median_by_branch(spark: SparkSession, data_dir: str) -> DataFra
     orders = (distinct_visits(_visits(spark, data_dir), ["branch", "started_at", "purchased", "amount"])
               .where(F.col("purchased") & F.col("amount").isNotNull())
               .select("branch", F.year("started_at").alias("year"), "amount"))
-    numbered = with_group_row_number(orders, ["branch", "year"], F.col("amount").asc(), "_pos")
+    numbered = with_group_row_number(orders, ["branch", "year"], [F.col("amount").asc()], "_pos")
     stats = orders.groupBy("branch", "year").agg(
         F.count(F.lit(1)).alias("orders"), F.max("amount").alias("max_amount"))
     middle = numbered.join(stats, ["branch", "year"]).where(
