@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from custalyst.operators.ranking import with_group_row_number
+
 
 def latest_per_key(df: DataFrame, key: str | list[str], order_col: str,
                    count_versions: str | None = None) -> DataFrame:
@@ -34,16 +36,22 @@ def distinct_versions(df: DataFrame, key: str | list[str], order_col: str) -> Da
     return df.dropDuplicates(keys + [order_col])
 
 
-def with_version_links(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
-    """Add ``version_no`` (1 = oldest), ``prev_<order>`` and ``next_<order>``.
+def link_versions(versions: DataFrame, key: str, time_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Number one-row-per-version data and link each version to its neighbours.
 
-    ``df`` must already hold one row per version.  The window is per key, so
-    only one customer's versions are sorted together.
+    Adds ``version_no`` (1 = oldest), ``next_<time_col>``, ``prev_<time_col>``
+    and ``prev_<c>`` for each column in ``carry``.  Numbers come from
+    ``with_group_row_number`` and neighbours from joins of version ``n`` to
+    ``n + 1`` and ``n - 1`` of the same key; the join keys include the
+    version number, so a key with very many versions is never sorted or
+    joined in one task.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(order_col)
-    return df.withColumns({
-        "version_no": F.row_number().over(w),
-        f"prev_{order_col}": F.lag(order_col).over(w),
-        f"next_{order_col}": F.lead(order_col).over(w),
-    })
+    numbered = with_group_row_number(versions, [key], [F.col(time_col).asc()], "version_no")
+    nxt = numbered.select(F.col(key).alias("_nk"), (F.col("version_no") - 1).alias("_nn"),
+                          F.col(time_col).alias(f"next_{time_col}"))
+    prv = numbered.select(F.col(key).alias("_pk"), (F.col("version_no") + 1).alias("_pn"),
+                          F.col(time_col).alias(f"prev_{time_col}"), *[F.col(c).alias(f"prev_{c}") for c in carry])
+    joined = (numbered
+              .join(nxt, (numbered[key] == nxt["_nk"]) & (numbered["version_no"] == nxt["_nn"]), "left")
+              .join(prv, (numbered[key] == prv["_pk"]) & (numbered["version_no"] == prv["_pn"]), "left"))
+    return joined.drop("_nk", "_nn", "_pk", "_pn")

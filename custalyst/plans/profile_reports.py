@@ -20,6 +20,7 @@ from custalyst.operators.profiles import (
 from custalyst.operators.ranking import (
     top_k_distinct_values, top_k_per_group_with_ties, with_global_position, with_group_rank,
 )
+from custalyst.operators.versions import link_versions
 from custalyst.plans import sql_snippets as _q
 from custalyst.sources import read_table
 
@@ -361,19 +362,20 @@ def household_spend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def spend_change_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of total spend and education from each profile version to the next.
 
-    Versions are distinct (customer, ``updated_at``) rows; the window is per
-    customer, whose handful of versions are sorted together.
+    Versions are distinct (customer, ``updated_at``) rows, numbered and
+    linked to their predecessor by ``link_versions`` (no per-customer sort).
     """
     versions = (_profiles(spark, data_dir)
+                .select("customer_id", "updated_at", "education", *SPEND_COLUMNS)
                 .dropDuplicates(["customer_id", "updated_at"])
                 .select("customer_id", F.col("updated_at").cast("timestamp").alias("updated_at"),
-                        spend_total().alias("spend"), trimmed("education").alias("_edu")))
-    w = Window.partitionBy("customer_id").orderBy("updated_at")
-    linked = versions.select(
-        "customer_id", "updated_at", F.lag("updated_at").over(w).alias("prev_updated_at"),
-        (F.col("spend") - F.lag("spend").over(w)).alias("spend_delta"),
-        (~F.col("_edu").eqNullSafe(F.lag("_edu").over(w))).alias("education_changed"))
-    return linked.where(F.col("prev_updated_at").isNotNull())
+                        spend_total().alias("spend"), trimmed("education").alias("edu")))
+    linked = link_versions(versions, "customer_id", "updated_at", carry=("spend", "edu"))
+    return linked.where(F.col("prev_updated_at").isNotNull()).select(
+        "customer_id", "updated_at", "prev_updated_at",
+        (F.col("spend") - F.col("prev_spend")).alias("spend_delta"),
+        (~F.col("edu").eqNullSafe(F.col("prev_edu"))).alias("education_changed"))
+
 
 # Checks in DuckDB SQL over the same tables (see ``sql_snippets``).
 _CUR = "WITH " + _q.CURRENT_PROFILES_CTE

@@ -1,16 +1,16 @@
 """Merge-maintained tables: current profiles, profile history, contact states.
 
 Each job merges a batch of delivered rows into a versioned table (see
-``custalyst.sinks.tables``).  Merges are idempotent: every stored row
-keeps the set of version times it has seen, so re-delivered or late
-rows neither duplicate counts nor overwrite newer states.  The
+``custalyst.sinks.tables``).  Merges are idempotent: a log of the version
+keys seen so far keeps counts exact when rows are re-delivered, and late
+rows never overwrite newer states.  The
 ``(spark, data_dir)`` entry points merge the whole delivered table and
 return the table as stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custalyst.operators.contacts import CONTACT_COLUMNS
@@ -18,7 +18,8 @@ from custalyst.operators.export_lines import is_usable_record, typed_record_colu
 from custalyst.operators.profiles import current_profiles, spend_total
 from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir
-from custalyst.sinks.tables import commit_version, read_current, version_path
+from custalyst.operators.versions import latest_per_key, link_versions
+from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log, version_path
 from custalyst.sources import read_table
 from custalyst.sources.tables import spread_rows
 
@@ -27,34 +28,37 @@ SNAPSHOT_COLUMNS = ("customer_id", "branch", "education", "marital_status", "inc
                     "num_web_purchases", "num_web_visits_month", "response", "updated_at")
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str, order_col: str,
-                 seen_col: str, seen_value) -> DataFrame:
-    """Merge ``batch`` into ``current`` keeping the newest row per key.
+def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, order_col: str,
+                 seen_cols: list[str], count_name: str) -> DataFrame:
+    """Merge ``batch`` into the table at ``root``: newest row per key plus a version count.
 
-    ``seen_col`` accumulates the distinct ``seen_value``s of a key (version
-    times or source positions), so the count of versions stays exact when
-    a batch repeats rows already merged.  Ties on ``order_col`` are copies.
+    Two stores live under ``root``: ``seen``, an append-only log of the
+    distinct (key, ``seen_cols``) pairs merged so far, and ``current``, a
+    versioned table of the newest row per key.  A merge appends only pairs
+    not seen before, counts pairs per key from the log (a partial
+    aggregation, so a key with many versions is combined per task) and
+    commits the newest rows of the stored table and the batch, with the
+    counts, as the next version.  Rows equal in key and ``order_col`` must
+    be copies.  Merging the same batch again changes nothing, and an older
+    row arriving late never replaces a newer one.
     """
-    incoming = batch.withColumn(seen_col, F.array(seen_value))
-    rows = incoming if current is None else current.unionByName(incoming)
-    others = [c for c in rows.columns if c not in (key, seen_col)]
-    merged = rows.groupBy(key).agg(
-        F.max_by(F.struct(*others), F.col(order_col)).alias("_row"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(seen_col)))).alias(seen_col))
-    return merged.select(key, *[F.col(f"_row.{c}").alias(c) for c in others], seen_col)
-
-
-def _merge_into_table(spark: SparkSession, root: str, batch: DataFrame, key: str, order_col: str,
-                      seen_col: str, seen_value) -> DataFrame:
-    current = read_current(spark, root)
-    merged = merge_latest(current, batch, key, order_col, seen_col, seen_value)
-    return spark.read.parquet(commit_version(spark, root, merged))
+    seen_root, current_root = f"{root}/seen", f"{root}/current"
+    seen = read_log(spark, seen_root)
+    batch_seen = batch.select(key, *seen_cols).distinct()
+    fresh = batch_seen if seen is None else batch_seen.join(seen, [key, *seen_cols], "left_anti")
+    append_delta(spark, seen_root, fresh)
+    counts = read_log(spark, seen_root).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    current = read_current(spark, current_root)
+    rows = batch if current is None else current.drop(count_name).unionByName(batch)
+    latest = latest_per_key(rows, key, order_col)
+    merged = latest.join(counts, key, "left")
+    return spark.read.parquet(commit_version(spark, current_root, merged))
 
 
 def upsert_profile_snapshot(spark: SparkSession, root: str, profiles: DataFrame) -> DataFrame:
     """Merge delivered profile versions into the snapshot table; newest version wins."""
     batch = profiles.select(*SNAPSHOT_COLUMNS)
-    return _merge_into_table(spark, root, batch, "customer_id", "updated_at", "_versions", F.col("updated_at"))
+    return merge_latest(spark, root, batch, "customer_id", "updated_at", ["updated_at"], "version_count")
 
 
 def profile_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,13 +66,13 @@ def profile_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     root = f"{output_dir(spark, 'profile_snapshot_upsert', out_dir)}/snapshot"
     table = upsert_profile_snapshot(spark, root, read_table(spark, data_dir, "profiles"))
     return table.select(*[c for c in SNAPSHOT_COLUMNS if c != "updated_at"],
-                        F.col("updated_at").cast("timestamp"), F.size("_versions").cast("long").alias("version_count"))
+                        F.col("updated_at").cast("timestamp"), "version_count")
 
 
 def upsert_contact_states(spark: SparkSession, root: str, contacts: DataFrame) -> DataFrame:
     """Merge recorded contact states; an older state arriving late never wins."""
     batch = contacts.select(*CONTACT_COLUMNS)
-    return _merge_into_table(spark, root, batch, "contact_id", "recorded_at", "_states", F.col("recorded_at"))
+    return merge_latest(spark, root, batch, "contact_id", "recorded_at", ["recorded_at"], "states")
 
 
 def contact_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +82,7 @@ def contact_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.select(
         "contact_id", "customer_id", "campaign", "channel", F.col("contacted_at").cast("timestamp"),
         "accepted", "cost", "revenue", F.col("recorded_at").cast("timestamp"),
-        F.size("_states").cast("long").alias("states"))
+        "states")
 
 
 def usable_line_records(lines: DataFrame) -> DataFrame:
@@ -95,10 +99,9 @@ def upsert_line_customers(spark: SparkSession, root: str, lines: DataFrame) -> D
     then greatest line number; versions are distinct source positions.
     """
     batch = usable_line_records(lines).select(
-        "customer_id", "education", "spend_total", F.col("path").alias("source_path"),
+        "customer_id", "education", "spend_total", F.col("path").alias("source_path"), "line_no",
         F.struct("landed_at", "path", "line_no").alias("_order"))
-    position = F.struct(F.col("_order.path").alias("path"), F.col("_order.line_no").alias("line_no"))
-    return _merge_into_table(spark, root, batch, "customer_id", "_order", "_positions", position)
+    return merge_latest(spark, root, batch, "customer_id", "_order", ["source_path", "line_no"], "versions")
 
 
 def line_customer_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,8 +109,7 @@ def line_customer_latest(spark: SparkSession, data_dir: str, out_dir: str | None
     root = f"{output_dir(spark, 'line_customer_latest', out_dir)}/customers"
     lines = read_table(spark, data_dir, "profile_lines").select("path", "line_no", "landed_at", "value")
     table = upsert_line_customers(spark, root, spread_rows(lines))
-    return table.select("customer_id", "education", "spend_total",
-                        F.size("_positions").cast("long").alias("versions"), "source_path")
+    return table.select("customer_id", "education", "spend_total", "versions", "source_path")
 
 
 def merge_profile_history(spark: SparkSession, root: str, profiles: DataFrame) -> DataFrame:
@@ -122,11 +124,10 @@ def merge_profile_history(spark: SparkSession, root: str, profiles: DataFrame) -
     current = read_current(spark, root)
     versions = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
     versions = versions.dropDuplicates(["customer_id", "valid_from"])
-    w = Window.partitionBy("customer_id").orderBy("valid_from")
-    linked = versions.select(
-        "customer_id", F.row_number().over(w).cast("int").alias("version_no"), "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"), "education", "spend_total")
-    linked = linked.withColumn("is_current", F.col("valid_to").isNull())
+    linked = link_versions(versions, "customer_id", "valid_from")
+    linked = linked.select(
+        "customer_id", F.col("version_no").cast("int"), "valid_from", F.col("next_valid_from").alias("valid_to"),
+        F.col("next_valid_from").isNull().alias("is_current"), "education", "spend_total")
     return spark.read.parquet(commit_version(spark, root, linked))
 
 
@@ -157,7 +158,7 @@ def snapshot_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str
 
 
 __all__ = [
-    "contact_state_upsert", "line_customer_latest", "merge_latest", "merge_profile_history",
+    "contact_state_upsert", "line_customer_latest", "link_versions", "merge_latest", "merge_profile_history",
     "profile_history", "profile_snapshot_upsert", "snapshot_partitioned_export",
     "upsert_contact_states", "upsert_line_customers", "upsert_profile_snapshot", "version_path",
 ]

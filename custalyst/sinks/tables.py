@@ -60,3 +60,36 @@ def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     return target
+
+
+DELTA_PREFIX = "delta="
+
+
+def committed_deltas(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the complete deltas of an append-only log, oldest first."""
+    fs, path = _fs_and_path(spark, root)
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(DELTA_PREFIX):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append((int(name[len(DELTA_PREFIX):]), status.getPath().toString()))
+    return [p for _, p in sorted(found)]
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every committed delta of an append-only log, or None when it has none."""
+    deltas = committed_deltas(spark, root)
+    return spark.read.parquet(*deltas) if deltas else None
+
+
+def append_delta(spark: SparkSession, root: str, df: DataFrame) -> str:
+    """Commit ``df`` as the next delta of an append-only log and return its folder."""
+    deltas = committed_deltas(spark, root)
+    number = int(deltas[-1].rstrip("/").rsplit(DELTA_PREFIX, 1)[1]) + 1 if deltas else 1
+    target = f"{root.rstrip('/')}/{DELTA_PREFIX}{number:08d}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
