@@ -68,7 +68,7 @@ def conversion_report(spark: SparkSession, lines: DataFrame, out_path: str, repl
 def web_conversion_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            replace: bool = True) -> DataFrame:
     """Responder web conversion per enrollment year as an ordered text report."""
-    out = output_dir(spark, "web_conversion_by_year", out_dir)
+    out = output_dir(spark, "web_conversion_by_year", out_dir, data_dir)
     lines = spread_rows(read_table(spark, data_dir, "profile_lines").select("path", "line_no", "value"))
     return conversion_report(spark, lines, f"{out}/report", replace=replace)
 

@@ -110,7 +110,7 @@ def customer_spend_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTER
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
     model = pipeline.fit(data)
-    model.write().overwrite().save(f"{output_dir(spark, 'customer_spend_clusters', out_dir)}/model")
+    model.write().overwrite().save(f"{output_dir(spark, 'customer_spend_clusters', out_dir, data_dir)}/model")
     centers = model.stages[-1].clusterCenters()
     scored = model.transform(data)
     center_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
@@ -170,7 +170,7 @@ def response_propensity_scores(spark: SparkSession, data_dir: str, out_dir: str
         "response", "recency", "income", "accepted_campaigns", "num_web_purchases", "num_web_visits_month",
         "education", *SPEND_COLUMNS])
     training = current.where((F.col("customer_id") % HOLDOUT_MOD != 0) & F.col("response").isNotNull())
-    model_path = f"{output_dir(spark, 'response_propensity_scores', out_dir)}/model"
+    model_path = f"{output_dir(spark, 'response_propensity_scores', out_dir, data_dir)}/model"
     train_response_model(training).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)
     scored = model.transform(_profile_features(current)[0])
@@ -198,7 +198,7 @@ def spend_regression(spark: SparkSession, data_dir: str, out_dir: str | None = N
     lr = LinearRegression(featuresCol="features", labelCol="spend", predictionCol="predicted_spend")
     held_out = (F.col("customer_id") % HOLDOUT_MOD) == 0
     model = Pipeline(stages=[assembler, lr]).fit(data.where(~held_out))
-    model.write().overwrite().save(f"{output_dir(spark, 'spend_regression', out_dir)}/model")
+    model.write().overwrite().save(f"{output_dir(spark, 'spend_regression', out_dir, data_dir)}/model")
     scored = model.transform(data)
     return scored.select("customer_id", "spend", "predicted_spend",
                          (F.col("spend") - F.col("predicted_spend")).alias("residual"), held_out.alias("held_out"))

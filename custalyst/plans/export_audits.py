@@ -40,7 +40,7 @@ def profile_line_rejects(spark: SparkSession, data_dir: str, out_dir: str | None
     The quarantined lines are written to their own Parquet table (replacing
     an earlier run) and returned from it.
     """
-    out = output_dir(spark, "profile_line_rejects", out_dir)
+    out = output_dir(spark, "profile_line_rejects", out_dir, data_dir)
     rejects = reject_export_lines(_lines(spark, data_dir))
     rejects.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")

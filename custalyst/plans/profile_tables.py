@@ -63,7 +63,7 @@ def upsert_profile_snapshot(spark: SparkSession, root: str, profiles: DataFrame)
 
 def profile_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current typed profile per customer, with the number of distinct versions seen."""
-    root = f"{output_dir(spark, 'profile_snapshot_upsert', out_dir)}/snapshot"
+    root = f"{output_dir(spark, 'profile_snapshot_upsert', out_dir, data_dir)}/snapshot"
     table = upsert_profile_snapshot(spark, root, read_table(spark, data_dir, "profiles"))
     return table.select(*[c for c in SNAPSHOT_COLUMNS if c != "updated_at"],
                         F.col("updated_at").cast("timestamp"), "version_count")
@@ -77,7 +77,7 @@ def upsert_contact_states(spark: SparkSession, root: str, contacts: DataFrame) -
 
 def contact_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current outcome of each contact, with the number of distinct states recorded."""
-    root = f"{output_dir(spark, 'contact_state_upsert', out_dir)}/contacts"
+    root = f"{output_dir(spark, 'contact_state_upsert', out_dir, data_dir)}/contacts"
     table = upsert_contact_states(spark, root, read_table(spark, data_dir, "campaign_contacts"))
     return table.select(
         "contact_id", "customer_id", "campaign", "channel", F.col("contacted_at").cast("timestamp"),
@@ -106,7 +106,7 @@ def upsert_line_customers(spark: SparkSession, root: str, lines: DataFrame) -> D
 
 def line_customer_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One current record per customer id merged from re-exported export lines."""
-    root = f"{output_dir(spark, 'line_customer_latest', out_dir)}/customers"
+    root = f"{output_dir(spark, 'line_customer_latest', out_dir, data_dir)}/customers"
     lines = read_table(spark, data_dir, "profile_lines").select("path", "line_no", "landed_at", "value")
     table = upsert_line_customers(spark, root, spread_rows(lines))
     return table.select("customer_id", "education", "spend_total", "versions", "source_path")
@@ -133,7 +133,7 @@ def merge_profile_history(spark: SparkSession, root: str, profiles: DataFrame) -
 
 def profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full version history of each profile with validity intervals."""
-    root = f"{output_dir(spark, 'profile_history', out_dir)}/history"
+    root = f"{output_dir(spark, 'profile_history', out_dir, data_dir)}/history"
     table = merge_profile_history(spark, root, read_table(spark, data_dir, "profiles"))
     return table.select("customer_id", "version_no", "valid_from", "valid_to", "is_current",
                         "education", "spend_total")
@@ -145,7 +145,7 @@ def snapshot_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str
     The folder is replaced on every run.  The returned rows count the
     profiles of each written partition, read back from the folder itself.
     """
-    out = f"{output_dir(spark, 'snapshot_partitioned_export', out_dir)}/profiles"
+    out = f"{output_dir(spark, 'snapshot_partitioned_export', out_dir, data_dir)}/profiles"
     current = current_profiles(read_table(spark, data_dir, "profiles"))
     current = current.withColumn("enrollment_year", F.year("dt_customer"))
     # Range partitioning keeps each partition folder to a few files while

@@ -61,7 +61,7 @@ def spend_totals_from_lines(spark: SparkSession, lines: DataFrame, out_path: str
 
 def spend_totals_by_education(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-education spend totals from raw export lines, stored as ``education<TAB>total``."""
-    out = output_dir(spark, "spend_totals_by_education", out_dir)
+    out = output_dir(spark, "spend_totals_by_education", out_dir, data_dir)
     return spend_totals_from_lines(spark, _lines(spark, data_dir), f"{out}/totals")
 
 
@@ -84,7 +84,7 @@ def top_groups_by_spend(spark: SparkSession, lines: DataFrame, out: str, k: int
 def top_education_by_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            k: int = 3) -> DataFrame:
     """Top ``k`` distinct education spend totals from the landed export lines."""
-    out = output_dir(spark, "top_education_by_spend", out_dir)
+    out = output_dir(spark, "top_education_by_spend", out_dir, data_dir)
     return top_groups_by_spend(spark, _lines(spark, data_dir), out, k)
 
 
@@ -101,7 +101,7 @@ def education_spend_ranking(spark: SparkSession, data_dir: str, out_dir: str | N
     then education ascending; the ``education<TAB>total`` lines are written
     in that order over part files that concatenate in order.
     """
-    out = output_dir(spark, "education_spend_ranking", out_dir)
+    out = output_dir(spark, "education_spend_ranking", out_dir, data_dir)
     totals = education_spend_totals(_lines(spark, data_dir))
     ranked = with_global_position(totals, [F.col("total").desc(), F.col("education").asc()])
     ranked.select(key_total_line("education", "total").alias("value")) \

@@ -26,7 +26,7 @@ def totals_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     Written as ``key<TAB>total`` lines to one file.
     """
-    out = output_dir(spark, "totals_top_k", out_dir)
+    out = output_dir(spark, "totals_top_k", out_dir, data_dir)
     stored = valid_totals(spread_rows(read_table(spark, data_dir, "total_lines").select("value")))
     top = top_k_distinct_values(stored, "key", "total", k)
     sink_totals_tsv(top, f"{out}/result", "key", "total", single_file=True, replace=True)
@@ -41,7 +41,7 @@ def totals_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``position`` is the 1-based row number in that order, computed without
     a single-task window; the ``key<TAB>total`` lines are written in order.
     """
-    out = output_dir(spark, "totals_ranking", out_dir)
+    out = output_dir(spark, "totals_ranking", out_dir, data_dir)
     stored = valid_totals(spread_rows(read_table(spark, data_dir, "total_lines"))).select("key", "total", "path", "line_no")
     order = [F.col("total").desc(), F.col("key").asc(), F.col("path").asc(), F.col("line_no").asc()]
     ranked = with_global_position(stored, order)

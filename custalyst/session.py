@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -55,8 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for a job's written output: ``out_dir`` or one under the shared folder."""
+def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, source: str | None = None) -> str:
+    """Folder for a job's written output: ``out_dir`` or one under the shared folder.
+
+    The default folder is keyed by the job and by its input folder
+    (``source``), so merge-maintained tables of different inputs never mix.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/custalyst/{job}"
+    folder = f"{shared_dir(spark)}/custalyst/{job}"
+    if source:
+        digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+        folder = f"{folder}/input-{digest}"
+    return folder

@@ -65,7 +65,7 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
 
 def _replay(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, run_stream) -> str:
     """Land profile_lines in landed_at order in two phases, running the stream after each."""
-    base = fresh_folder(output_dir(spark, job, out_dir), "run")
+    base = fresh_folder(output_dir(spark, job, out_dir, data_dir), "run")
     lines = read_table(spark, data_dir, "profile_lines")
     landing = f"{base}/landing"
     bounds = slice_bounds(lines, "landed_at", REPLAY_SLICES)

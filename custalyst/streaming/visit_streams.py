@@ -131,7 +131,7 @@ def windowed_web_conversion_stream(spark: SparkSession, data_dir: str, out_dir:
 
 
 def _replay_visits(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, run_stream) -> str:
-    base = fresh_folder(output_dir(spark, job, out_dir), "run")
+    base = fresh_folder(output_dir(spark, job, out_dir, data_dir), "run")
     visits = read_table(spark, data_dir, "site_visits")
     landing = f"{base}/landing"
     bounds = slice_bounds(visits, "ingested_at", REPLAY_SLICES)
