@@ -17,7 +17,7 @@ from custalyst.operators.contacts import CONTACT_COLUMNS
 from custalyst.operators.export_lines import is_usable_record, typed_record_columns, with_fields
 from custalyst.operators.profiles import current_profiles, spend_total
 from custalyst.plans import sql_snippets as _q
-from custalyst.session import output_dir
+from custalyst.session import output_dir, shared_dir
 from custalyst.operators.versions import latest_per_key, link_versions
 from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log, version_path
 from custalyst.sources import read_table
@@ -44,11 +44,16 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, ord
     """
     seen_root, current_root = f"{root}/seen", f"{root}/current"
     seen = read_log(spark, seen_root)
+    current = read_current(spark, current_root)
     batch_seen = batch.select(key, *seen_cols).distinct()
     fresh = batch_seen if seen is None else batch_seen.join(seen, [key, *seen_cols], "left_anti")
+    shared_dir(spark)
+    fresh = fresh.checkpoint(eager=True)
+    if current is not None and fresh.isEmpty():
+        # Every version in the batch was merged before: the table stays as it is.
+        return current
     append_delta(spark, seen_root, fresh)
     counts = read_log(spark, seen_root).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    current = read_current(spark, current_root)
     rows = batch if current is None else current.drop(count_name).unionByName(batch)
     latest = latest_per_key(rows, key, order_col)
     merged = latest.join(counts, key, "left")

@@ -25,7 +25,7 @@ from custalyst.sources.replay import fresh_folder, land_slices, slice_bounds
 
 # Replays land the history in this many slices, the first half before the
 # first run of the stream and the rest before the restart.
-REPLAY_SLICES = 6
+REPLAY_SLICES = 4
 
 
 def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
