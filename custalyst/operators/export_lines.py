@@ -70,31 +70,6 @@ def is_header() -> Column:
     return starts_with_ci(F.col(TEXT), HEADER_PREFIX) | F.col(TEXT).contains(HEADER_MARKER)
 
 
-def drop_blank_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_blank())
-
-
-def drop_header_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(~is_header())
-
-
-def filter_min_fields(lines: DataFrame, n: int) -> DataFrame:
-    return lines.where(field_count() >= n)
-
-
-def filter_nonempty_field(lines: DataFrame, index: int) -> DataFrame:
-    return lines.where(tf(index) != "")
-
-
-def filter_flag_equals(lines: DataFrame, index: int, value: str = RESPONDER_FLAG) -> DataFrame:
-    """Keep lines whose trimmed field equals ``value`` as text (``1.0`` is not ``1``)."""
-    return lines.where(tf(index) == value)
-
-
-def drop_unparseable_dates(lines: DataFrame, index: int = ENROLLED_FIELD) -> DataFrame:
-    return lines.where(is_lenient_dmy(f(index)))
-
-
 def is_spend_record() -> Column:
     """Line rule of the spend jobs: not blank, not a header, 15+ fields, education."""
     return (~is_blank() & ~is_header() & (field_count() >= SPEND_MIN_FIELDS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custalyst.operators.totals_lines import valid_totals
+
 
 def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files, one row per line: ``path string, value string``.
@@ -29,7 +31,25 @@ def scan_ordered_text_lines(spark: SparkSession, path: str | list[str]) -> DataF
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(paths).select("path", "content"))
     text = F.decode(F.col("content"), "UTF-8")
-    lines = F.split(F.regexp_replace(text, r"(\r?\n)$", ""), r"\r?\n", -1)
+    lines = F.split(F.regexp_replace(text, r"(\r?\n)\z", ""), r"\r?\n", -1)
     return (files
             .select("path", F.posexplode(F.when(text == "", F.array()).otherwise(lines)))
             .select("path", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("value")))
+
+
+def scan_positional_csv(spark: SparkSession, path: str | list[str], positions: dict[str, int]) -> DataFrame:
+    """Read comma-separated text files and pick fields by zero-based position.
+
+    The split ignores quotes and keeps empty fields; a position past the
+    end of a short line gives null.  Adds ``field_count`` so callers can
+    apply a width rule, and keeps ``path`` and the raw ``value``.
+    """
+    lines = scan_text_lines(spark, path)
+    fields = F.split(F.col("value"), ",", -1)
+    return lines.select("path", "value", F.size(fields).alias("field_count"),
+                        *[F.get(fields, i).alias(name) for name, i in positions.items()])
+
+
+def scan_totals_tsv(spark: SparkSession, path: str | list[str], key: str = "key") -> DataFrame:
+    """Read stored ``key<TAB>total`` files, dropping malformed lines (see ``totals_lines``)."""
+    return valid_totals(scan_text_lines(spark, path)).select("path", F.col("key").alias(key), "total")
