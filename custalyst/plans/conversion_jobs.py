@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custalyst.functions import (
-    comma_fields, java_double_or_zero, lenient_dmy_date, rate_report_line, safe_ratio,
+    comma_fields, java_double_or_zero, lenient_dmy_date, rate_report_line, safe_ratio, trimmed,
 )
 from custalyst.operators.export_lines import (
-    ENROLLED_FIELD, FIELDS, RATE_MIN_FIELDS, RESPONDER_FLAG, RESPONSE_FIELD,
+    EDUCATION_FIELD, ENROLLED_FIELD, FIELDS, RATE_MIN_FIELDS, RESPONDER_FLAG, RESPONSE_FIELD,
     WEB_PURCHASES_FIELD, WEB_VISITS_FIELD, f, field_count, tf,
 )
 from custalyst.plans import sql_snippets as _q
@@ -73,6 +73,29 @@ def web_conversion_by_year(spark: SparkSession, data_dir: str, out_dir: str | No
     return conversion_report(spark, lines, f"{out}/report", replace=replace)
 
 
+
+def conversion_by_year_and_education_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responder web conversion per enrollment year and education, from export lines.
+
+    Same line rules as ``web_conversion_by_year`` (first-line header copies
+    dropped, 29 fields, flag exactly ``1``, lenient date), split further by
+    the trimmed education label (empty becomes null) to show which groups
+    drive the yearly rate.
+    """
+    lines = spread_rows(read_table(spark, data_dir, "profile_lines").select("path", "line_no", "value"))
+    kept = drop_header_copies(lines, first_line(lines))
+    edu = trimmed(f(EDUCATION_FIELD))
+    records = (kept.select(comma_fields("value").alias(FIELDS))
+               .where((field_count() >= RATE_MIN_FIELDS) & (tf(RESPONSE_FIELD) == RESPONDER_FLAG))
+               .select(F.year(lenient_dmy_date(f(ENROLLED_FIELD))).alias("year"),
+                       F.when(edu != "", edu).alias("education"),
+                       java_double_or_zero(f(WEB_PURCHASES_FIELD)).alias("purchases"),
+                       java_double_or_zero(f(WEB_VISITS_FIELD)).alias("visits"))
+               .where(F.col("year").isNotNull()))
+    sums = records.groupBy("year", "education").agg(
+        F.sum("purchases").alias("purchases"), F.sum("visits").alias("visits"))
+    return sums.withColumn("rate", safe_ratio("purchases", "visits"))
+
 # Check in DuckDB SQL over the same tables (see ``sql_snippets``).
 _RATE_ROWS = (
     "r AS (SELECT CAST(year(" + _q.lenient_date("fs[8]") + ") AS INTEGER) AS year, "
@@ -90,3 +113,15 @@ WEB_CONVERSION_BY_YEAR_SQL = (
     "SELECT year, rate, CAST(year AS VARCHAR) || chr(9) || " + _q.decimal4("rate")
     + " || chr(9) || '(' || " + _q.decimal4("rate * 100") + " || '%)' AS report FROM o"
 )
+
+CONVERSION_BY_YEAR_AND_EDUCATION_FROM_LINES_SQL = (
+    "WITH h AS (SELECT value AS hv FROM profile_lines ORDER BY path, line_no LIMIT 1), "
+    "l AS (SELECT string_split(value, ',') AS fs FROM profile_lines "
+    "WHERE value IS DISTINCT FROM (SELECT hv FROM h)), "
+    "r AS (SELECT CAST(year(" + _q.lenient_date("fs[8]") + ") AS INTEGER) AS year, "
+    + _q.education_label("fs[3]") + " AS education, "
+    + _q.java_double_or_zero("fs[17]") + " AS p, " + _q.java_double_or_zero("fs[20]") + " AS v "
+    "FROM l WHERE len(fs) >= 29 AND " + _q.trim("fs[29]") + " = '1'), "
+    "s AS (SELECT year, education, sum(p) AS purchases, sum(v) AS visits FROM r WHERE year IS NOT NULL GROUP BY 1, 2) "
+    "SELECT year, education, purchases, visits, " + _q.ratio("purchases", "visits") + " AS rate FROM s"
+)

@@ -57,6 +57,20 @@ def totals_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+def stored_totals_key_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key of the stored totals ranked by its summed total.
+
+    The read side of a two-stage job: valid stored lines are summed per key
+    (a key written by several runs counts once per line), then ranked by
+    total descending and key ascending; ``position`` is the 1-based row
+    number, computed without a single-task window.
+    """
+    stored = valid_totals(spread_rows(read_table(spark, data_dir, "total_lines").select("value")))
+    per_key = stored.groupBy("key").agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("lines"))
+    ranked = with_global_position(per_key, [F.col("total").desc_nulls_last(), F.col("key").asc()])
+    return ranked.select("position", "key", "total", "lines")
+
 # Checks in DuckDB SQL over the same tables (see ``sql_snippets``).
 _VALID = "v AS (SELECT * FROM tv WHERE len(ps) = 2 AND total IS NOT NULL)"
 
@@ -78,3 +92,9 @@ TOTALS_REJECTS_SQL = (
     " CASE WHEN len(ps) <> 2 THEN 'bad_format' ELSE 'bad_number' END AS reason"
     " FROM tv WHERE len(ps) <> 2 OR total IS NULL"
 )
+
+STORED_TOTALS_KEY_RANKING_SQL = (
+    "WITH " + _q.totals_parts_cte() + ", " + _VALID
+    + ", k AS (SELECT key, sum(total) AS total, count(*) AS lines FROM v GROUP BY key)"
+    " SELECT row_number() OVER (ORDER BY total DESC NULLS LAST, key) AS position, key, total, lines FROM k"
+)

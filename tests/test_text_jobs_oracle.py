@@ -16,6 +16,9 @@ CASES = [
     (totals_jobs.totals_ranking, totals_jobs.TOTALS_RANKING_SQL, True),
     (totals_jobs.totals_rejects, totals_jobs.TOTALS_REJECTS_SQL, False),
     (conversion_jobs.web_conversion_by_year, conversion_jobs.WEB_CONVERSION_BY_YEAR_SQL, False),
+    (conversion_jobs.conversion_by_year_and_education_from_lines,
+     conversion_jobs.CONVERSION_BY_YEAR_AND_EDUCATION_FROM_LINES_SQL, False),
+    (totals_jobs.stored_totals_key_ranking, totals_jobs.STORED_TOTALS_KEY_RANKING_SQL, True),
 ]
 
 
