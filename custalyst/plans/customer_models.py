@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from custalyst.operators.metrics import SPEND_COLUMNS
 from custalyst.operators.profiles import current_profiles, education_label, spend_total, zero
-from custalyst.plans.profile_reports import AGE_REFERENCE_YEAR
+from custalyst.plans.profile_reports import AGE_AS_OF_YEAR
 from custalyst.session import output_dir, shared_dir
 from custalyst.sources import read_table
 
@@ -192,8 +192,8 @@ def spend_regression(spark: SparkSession, data_dir: str, out_dir: str | None = N
     data = current.select(
         "customer_id", spend_total().alias("spend"), F.col("income").cast("double").alias("income"),
         zero("kidhome").cast("double").alias("kidhome"), zero("teenhome").cast("double").alias("teenhome"),
-        (F.lit(AGE_REFERENCE_YEAR) - F.col("year_birth")).cast("double").alias("age"),
-    ).where(F.col("income").isNotNull() & F.col("age").between(0, AGE_REFERENCE_YEAR - 1901))
+        (F.lit(AGE_AS_OF_YEAR) - F.col("year_birth")).cast("double").alias("age"),
+    ).where(F.col("income").isNotNull() & F.col("age").between(0, AGE_AS_OF_YEAR - 1901))
     assembler = VectorAssembler(inputCols=list(REGRESSION_FEATURES), outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="spend", predictionCol="predicted_spend")
     held_out = (F.col("customer_id") % HOLDOUT_MOD) == 0

@@ -27,8 +27,8 @@ from custalyst.sources import read_table
 CATEGORY_NAMES = ("wines", "fruits", "meat", "fish", "sweets", "gold")
 # Canonical education labels of the customer system.
 CANONICAL_EDUCATION = ("Graduation", "PhD", "Master", "2n Cycle", "Basic")
-# Reference year for ages: the last year covered by the data.
-AGE_REFERENCE_YEAR = 2016
+# Ages are taken as of this year, the last year covered by the data.
+AGE_AS_OF_YEAR = 2016
 EARLIEST_BIRTH_YEAR = 1901
 
 
@@ -264,10 +264,10 @@ def income_band_spend(spark: SparkSession, data_dir: str, band: float = 10000.0)
 def age_band(year_birth: str = "year_birth"):
     """Decade of age as ``40-49``; ``invalid`` for a missing or implausible birth year."""
     yb = F.col(year_birth)
-    age = F.lit(AGE_REFERENCE_YEAR) - yb
+    age = F.lit(AGE_AS_OF_YEAR) - yb
     low = F.floor(age / 10) * 10
     decade = F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string"))
-    bad = yb.isNull() | (yb < EARLIEST_BIRTH_YEAR) | (yb > AGE_REFERENCE_YEAR)
+    bad = yb.isNull() | (yb < EARLIEST_BIRTH_YEAR) | (yb > AGE_AS_OF_YEAR)
     return F.when(bad, F.lit("invalid")).otherwise(decade)
 
 
