@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from custalyst.functions import safe_ratio
 from custalyst.operators.visits import clean_device
 from custalyst.plans import sql_snippets as _q
-from custalyst.session import output_dir
-from custalyst.sinks.tables import commit_version, read_current
+from custalyst.session import output_dir, shared_dir
+from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log
 from custalyst.sources import read_table
 from custalyst.sources.replay import fresh_folder, land_slices, slice_bounds
 from custalyst.streaming.export_feed import REPLAY_SLICES, _run, landing_stream
@@ -74,7 +74,8 @@ def hourly_conversion_stream(visits: DataFrame) -> DataFrame:
     return (counted.withWatermark("deadline", WINDOW_STATE_DELAY)
             .dropDuplicates(["visit_id", "deadline"])
             .groupBy("branch", "window_start", "deadline")
-            .agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("purchased"), 1)).alias("purchases")))
+            .agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("purchased"), 1)).alias("purchases"),
+                 F.max("ingested_at").alias("last_arrival")))
 
 
 def late_visit_stream(visits: DataFrame) -> DataFrame:
@@ -101,25 +102,62 @@ def upsert_batch(root: str, keys: list[str]):
     return write_batch
 
 
-def publish_hourly_conversion(visits: DataFrame, windows_root: str, late_root: str, checkpoint: str) -> None:
-    """Run the two visit streams in update mode, upserting changed windows into tables.
+def upsert_and_close_windows(live_root: str, closed_root: str):
+    """``foreachBatch`` writer: upsert changed windows, then log each window once it is closed.
 
-    A window's counted visits stop changing once the watermark passes its
-    deadline (its state is then evicted); late visits keep counting into the
-    separate late table.
+    Visits arrive in ``ingested_at`` order, so once any counted visit has
+    arrived after a window's deadline no further visit can count for that
+    window: it is closed.  Closed windows not yet in the append-only closed
+    log are appended to it, so every window is emitted there exactly once,
+    also when a batch is replayed after a failure.
     """
     keys = ["branch", "window_start"]
-    _run(hourly_conversion_stream(visits).drop("deadline").writeStream.outputMode("update")
-         .foreachBatch(upsert_batch(windows_root, keys)), f"{checkpoint}/windows")
+    upsert = upsert_batch(live_root, keys)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        upsert(batch, batch_id)
+        live = read_current(spark, live_root)
+        newest = live.agg(F.max("last_arrival").alias("t")).first()["t"]
+        if newest is None:
+            return
+        closed = live.where(F.col("deadline") < F.lit(newest))
+        logged = read_log(spark, closed_root)
+        fresh = closed if logged is None else closed.join(logged.select(*keys), keys, "left_anti")
+        shared_dir(spark)
+        fresh = fresh.checkpoint(eager=True)
+        if not fresh.isEmpty():
+            append_delta(spark, closed_root, fresh)
+
+    return write_batch
+
+
+def publish_hourly_conversion(visits: DataFrame, windows_root: str, late_root: str, checkpoint: str,
+                              closed_root: str | None = None) -> None:
+    """Run the two visit streams: counted windows (live table plus closed log) and late counts.
+
+    The window state is dropped once the watermark passes the deadline;
+    late visits keep counting into the separate late table.
+    """
+    keys = ["branch", "window_start"]
+    writer = (upsert_and_close_windows(windows_root, closed_root) if closed_root
+              else upsert_batch(windows_root, keys))
+    _run(hourly_conversion_stream(visits).writeStream.outputMode("update").foreachBatch(writer),
+         f"{checkpoint}/windows")
     _run(late_visit_stream(visits).writeStream.outputMode("update")
          .foreachBatch(upsert_batch(late_root, keys)), f"{checkpoint}/late")
 
 
 def windowed_web_conversion_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Hourly web conversion per branch by event time, dropping visits that arrive too late."""
+    """Hourly web conversion per branch by event time, dropping visits that arrive too late.
+
+    Returns the live window table (all windows seen, final once the input
+    is exhausted) with the late counts; the closed log under the run
+    folder holds each window once, from the batch in which it closed.
+    """
     base = _replay_visits(spark, data_dir, "windowed_web_conversion_stream", out_dir,
                           lambda stream, b: publish_hourly_conversion(stream, f"{b}/windows", f"{b}/late",
-                                                                      f"{b}/checkpoint"))
+                                                                      f"{b}/checkpoint", f"{b}/closed"))
     windows = read_current(spark, f"{base}/windows")
     late = read_current(spark, f"{base}/late")
     out = windows if late is None else windows.join(late, ["branch", "window_start"], "left")

@@ -53,3 +53,22 @@ def test_restart_equals_one_run(spark, scratch, sf001):
     ef.ingest_export_lines(ef.landing_stream(spark, f"{staged}/landing", lines.schema),
                            f"{staged}/records", f"{staged}/quarantine", f"{staged}/checkpoint")
     assert spark.read.parquet(f"{staged}/records").count() == a.count()
+
+
+def test_closed_windows_are_logged_once_and_final(spark, scratch, sf001):
+    from custalyst.sinks.tables import read_current, read_log
+    visits = read_table(spark, sf001, "site_visits")
+    bounds = slice_bounds(visits, "ingested_at", 4)
+    landing = f"{scratch}/landing"
+    for first, last in ((0, 1), (2, 3)):
+        land_slices(visits, landing, "ingested_at", bounds, first, last)
+        vs.publish_hourly_conversion(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/live",
+                                     f"{scratch}/late", f"{scratch}/checkpoint", f"{scratch}/closed")
+    closed = read_log(spark, f"{scratch}/closed")
+    live = read_current(spark, f"{scratch}/live")
+    keys = ["branch", "window_start"]
+    assert closed.count() == closed.select(*keys).distinct().count() > 0
+    # A closed window never changed afterwards: its logged counts equal the final ones.
+    joined = closed.alias("c").join(live.alias("l"), keys)
+    assert joined.where("c.visits <> l.visits OR c.purchases <> l.purchases").count() == 0
+    assert joined.count() == closed.count()
