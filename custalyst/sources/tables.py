@@ -30,8 +30,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when its scan has fewer tasks."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal ``df``'s rows round-robin over the cores when its input is too small to split.
+
+    Only metadata is consulted: with at least as many input files as cores,
+    or more input bytes than the cores take in one pass of
+    ``spark.sql.files.maxPartitionBytes`` each, the scan already has enough
+    tasks and ``df`` is returned unchanged.  Otherwise (a few small files,
+    such as one file written as a single row group) the rows are
+    repartitioned before the expensive per-row work.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    cores = sc.defaultParallelism
+    files = df.inputFiles()
+    if not files or len(files) >= cores:
+        return df
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    split_bytes = parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if total >= cores * split_bytes:
+        return df
+    return df.repartition(cores)
+
+
+_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
+
+def parse_bytes(text: str) -> int:
+    """A Spark size setting (``134217728b``, ``128MB``, ``1g``) in bytes."""
+    t = text.strip().lower().rstrip("b") or "0"
+    if t[-1] in _UNITS:
+        return int(float(t[:-1]) * _UNITS[t[-1]])
+    return int(t)
