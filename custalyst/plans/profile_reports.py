@@ -22,6 +22,7 @@ from custalyst.operators.ranking import (
 )
 from custalyst.operators.versions import link_versions
 from custalyst.plans import sql_snippets as _q
+from custalyst.session import shared_dir
 from custalyst.sources import read_table
 
 CATEGORY_NAMES = ("wines", "fruits", "meat", "fish", "sweets", "gold")
@@ -142,8 +143,12 @@ def spend_rollup_region_branch(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("spend").alias("spend"),
     )
     level = F.when(F.col("_gid") == 0, "branch").when(F.col("_gid") == 1, "region").otherwise("all")
-    # The rolled-up result has one row per branch and region: tiny.
-    everything = F.sum(F.when(F.col("_gid") == 3, F.col("spend"))).over(Window.partitionBy())
+    # One row per listed branch and region: materialize it once, then read
+    # the chain's total spend off its single 'all' row.
+    shared_dir(spark)
+    rolled = rolled.checkpoint(eager=True)
+    total_row = rolled.where(F.col("_gid") == 3).select("spend").first()
+    everything = F.lit(None if total_row is None else total_row["spend"]).cast("double")
     return rolled.select(
         level.alias("level"), "region", "branch_code",
         F.when(F.col("_gid") == 0, F.col("branch_name")).alias("branch_name"),
