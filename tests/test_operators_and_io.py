@@ -113,3 +113,19 @@ def test_sorts_ranks_and_positions_match_brute_force(spark):
     ones = df.withColumn("one", F.lit(1))
     pref = {r.id: r.before for r in with_group_prefix_sum(ones, ["g"], [F.col("id")], "one", "before").collect()}
     assert pref == {0: 0, 1: 1, 2: 2, 6: 3, 3: 0, 7: 1, 4: 0, 5: 1}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from conftest import data_root
+    from custalyst.plans.spend_jobs import education_spend_totals
+    from custalyst.sources import read_table
+    lines = read_table(spark, os.path.join(data_root(), "sf0.01"), "profile_lines").select("value")
+    one = sorted(education_spend_totals(lines.repartition(1)).collect())
+    many = sorted(education_spend_totals(lines.repartition(13)).collect())
+    assert one == many
+    ranked_one = with_global_position(lines.repartition(1).withColumn("n", F.length("value")),
+                                      [F.col("n").desc(), F.col("value")])
+    ranked_many = with_global_position(lines.repartition(7).withColumn("n", F.length("value")),
+                                       [F.col("n").desc(), F.col("value")])
+    assert [(r.position, r.n) for r in ranked_one.orderBy("position").collect()] == \
+        [(r.position, r.n) for r in ranked_many.orderBy("position").collect()]
