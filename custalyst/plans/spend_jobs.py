@@ -131,11 +131,33 @@ def sampled_spend_estimate(spark: SparkSession, data_dir: str, fraction: float =
                  F.count(F.lit(1)).alias("sampled_lines")))
 
 
+
+def sampled_spend_estimate_with_error(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                                      seed: int | None = None) -> DataFrame:
+    """``sampled_spend_estimate`` with error bars per education.
+
+    For a Bernoulli sample with probability ``p`` the estimate ``sum(y) / p``
+    is unbiased, and ``sum(y^2) (1 - p) / p^2`` over the kept lines is an
+    unbiased estimate of its variance; ``std_error`` is its square root and
+    ``ci_low`` / ``ci_high`` the normal 95% interval.
+    """
+    lines = read_table(spark, data_dir, "profile_lines").select("value")
+    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    p = float(fraction)
+    out = (spend_records(sample).groupBy("education").agg(
+        (F.sum("spend") / F.lit(p)).alias("est_total"),
+        F.count(F.lit(1)).alias("sampled_lines"),
+        F.sqrt(F.sum(F.col("spend") * F.col("spend")) * F.lit((1 - p) / (p * p))).alias("std_error")))
+    return out.withColumns({
+        "ci_low": F.col("est_total") - F.lit(1.96) * F.col("std_error"),
+        "ci_high": F.col("est_total") + F.lit(1.96) * F.col("std_error"),
+    })
+
 __all__ = [
-    "education_spend_ranking", "education_spend_totals",
-    "read_stored_totals", "sampled_spend_estimate", "spend_totals_by_education",
-    "spend_totals_from_lines", "top_education_by_spend", "top_education_by_spend_from_text",
-    "top_education_by_spend_with_ties", "top_groups_by_spend",
+    "education_spend_ranking", "education_spend_totals", "read_stored_totals", "sampled_spend_estimate",
+    "sampled_spend_estimate_with_error", "spend_totals_by_education", "spend_totals_from_lines",
+    "top_education_by_spend", "top_education_by_spend_from_text", "top_education_by_spend_with_ties",
+    "top_groups_by_spend",
 ]
 
 

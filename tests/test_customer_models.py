@@ -133,3 +133,35 @@ def test_sampled_estimate_is_unbiased_and_reproducible(spark, sf0001):
     a = sorted(sampled_spend_estimate(spark, data_dir, seed=3).collect())
     b = sorted(sampled_spend_estimate(spark, data_dir, seed=3).collect())
     assert a == b
+
+
+def test_sample_error_bars_match_the_formula_and_cover(spark):
+    from custalyst.operators.export_lines import spend_records
+    from custalyst.plans.spend_jobs import sampled_spend_estimate_with_error
+    data_dir = os.path.join(data_root(), "sf0.1")
+    exact = {r.education: r.total for r in spend_records(read_table(spark, data_dir, "profile_lines"))
+             .groupBy("education").agg(F.sum("spend").alias("total")).collect()}
+    big = [e for e, t in exact.items() if t > 0.2 * sum(exact.values())]
+    covered = runs = 0
+    # Seeds far apart, so that the per-partition random streams of different runs do not overlap.
+    for seed in range(0, 40 * 1_000_003, 1_000_003):
+        rows = {r.education: r for r in sampled_spend_estimate_with_error(spark, data_dir, seed=seed).collect()}
+        for e in big:
+            r = rows[e]
+            assert r.ci_low <= r.est_total <= r.ci_high and r.std_error > 0
+            runs += 1
+            covered += r.ci_low <= exact[e] <= r.ci_high
+    # Independent simulation of these spends gives about 93% coverage for the
+    # normal interval (the spend distribution is skewed); allow 3 standard errors.
+    assert covered >= 0.85 * runs
+    # The error formula on one sample, recomputed from the kept lines.
+    lines = read_table(spark, data_dir, "profile_lines").select("value")
+    kept = spend_records(lines.sample(withReplacement=False, fraction=0.01, seed=3))
+    ys = {}
+    for r in kept.select("education", "spend").collect():
+        ys.setdefault(r.education, []).append(r.spend)
+    got = {r.education: r for r in sampled_spend_estimate_with_error(spark, data_dir, seed=3).collect()}
+    for e, values in ys.items():
+        se = math.sqrt(sum(v * v for v in values) * 0.99 / 0.0001)
+        assert math.isclose(got[e].std_error, se, rel_tol=1e-9)
+        assert math.isclose(got[e].est_total, sum(values) / 0.01, rel_tol=1e-9)
