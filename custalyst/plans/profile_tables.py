@@ -19,7 +19,7 @@ from custalyst.operators.profiles import current_profiles, spend_total
 from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir, shared_dir
 from custalyst.operators.versions import latest_per_key, link_versions
-from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log, version_path
+from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log
 from custalyst.sources import read_table
 from custalyst.sources.tables import spread_rows
 
@@ -165,7 +165,7 @@ def snapshot_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str
 __all__ = [
     "contact_state_upsert", "line_customer_latest", "link_versions", "merge_latest", "merge_profile_history",
     "profile_history", "profile_snapshot_upsert", "snapshot_partitioned_export",
-    "upsert_contact_states", "upsert_line_customers", "upsert_profile_snapshot", "version_path",
+    "upsert_contact_states", "upsert_line_customers", "upsert_profile_snapshot",
 ]
 
 
