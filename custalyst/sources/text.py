@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custalyst.operators.totals_lines import valid_totals
+from custalyst.session import shared_dir
 
 
 def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -23,18 +24,23 @@ def scan_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def scan_ordered_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read text files keeping each line's zero-based position in its file.
 
-    Adds ``line_no``.  Positions come from the whole-file reader, so each file
-    is read by one task; use this only where line order matters (header
-    detection) and ``scan_text_lines`` elsewhere.
+    Large files are still read in parallel splits: a line belongs to the
+    split in which it starts, rows of one split are read in order, so each
+    line's index inside its split plus the number of lines in the earlier
+    splits of the same file (a small per-split table) is its line number.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(paths).select("path", "content"))
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = F.split(F.regexp_replace(text, r"(\r?\n)\z", ""), r"\r?\n", -1)
-    return (files
-            .select("path", F.posexplode(F.when(text == "", F.array()).otherwise(lines)))
-            .select("path", F.col("pos").cast("long").alias("line_no"), F.col("col").alias("value")))
+    raw = (spark.read.option("recursiveFileLookup", "true").text(paths)
+           .select(F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_block_start").alias("_block"), "value")
+           .withColumn("_id", F.monotonically_increasing_id()))
+    shared_dir(spark)
+    raw = raw.checkpoint(eager=True)
+    splits = raw.groupBy("path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    lines = raw.join(splits, ["path", "_block"])
+    return lines.select("path", (F.col("_off") + F.col("_id") - F.col("_first")).alias("line_no"), "value")
 
 
 def scan_positional_csv(spark: SparkSession, path: str | list[str], positions: dict[str, int]) -> DataFrame:

@@ -129,3 +129,24 @@ def test_results_do_not_depend_on_partitioning(spark):
                                        [F.col("n").desc(), F.col("value")])
     assert [(r.position, r.n) for r in ranked_one.orderBy("position").collect()] == \
         [(r.position, r.n) for r in ranked_many.orderBy("position").collect()]
+
+
+def test_ordered_lines_across_many_splits(spark, scratch):
+    os.makedirs(f"{scratch}/big", exist_ok=True)
+    expected = {}
+    for name, n in (("a.txt", 300), ("b.txt", 17)):
+        rows = [f"{name}-line-{i:04d}," + "x" * (i % 13) for i in range(n)]
+        with open(f"{scratch}/big/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(rows) + "\n")
+        expected[name] = rows
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = scan_ordered_text_lines(spark, f"{scratch}/big").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(os.path.basename(r.path), {})[r.line_no] = r.value
+    for name, rows in expected.items():
+        assert by_file[name] == dict(enumerate(rows))
