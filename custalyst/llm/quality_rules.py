@@ -18,8 +18,8 @@ from .storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-BUCKETS = 1 << 17
-MIN_SCORE = -0.25
+BUCKETS = 1 << 16
+MIN_SCORE = -0.1
 
 
 def document_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -104,7 +104,7 @@ def quality_verdicts(docs: DataFrame, target: DataFrame, min_score: float = MIN_
     # One array with a place for each bucket: its size is fixed by BUCKETS.
     by_bucket = (
         docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(ratios, "bucket", "left")
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("ratio", F.lit(0.0)).alias("ratio")))),
+        .agg(F.transform(F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("ratio", F.lit(0.0)).cast("float").alias("ratio")))),
                          lambda r: r["ratio"])).scalar())
     rules = base_rules(document_words(docs, id_col, text_col)).withColumn("ratios", by_bucket)
     total = F.aggregate(ngram_buckets(F.col("words")), F.lit(0.0), lambda s, b: s + F.get("ratios", b))
