@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
-from .storage import stored
+from .storage import copied_if_small, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -45,9 +45,9 @@ def log_ratios(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_
     ``target`` holds the ids of the trusted documents.  Counts cover every
     n-gram of every document.
     """
-    trusted = target.select(F.col(id_col).alias("doc_id")).distinct().withColumn("trusted", F.lit(1))
+    trusted = stored(target.select(F.col(id_col).alias("doc_id")).distinct(), "trusted").withColumn("trusted", F.lit(1))
     counts = (
-        document_words(docs, id_col, text_col).join(trusted, "doc_id", "left")
+        document_words(docs, id_col, text_col).join(copied_if_small(trusted), "doc_id", "left")
         .select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(ngram_buckets(F.col("words"))).alias("bucket"))
         .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target")))
     counts = stored(counts, "bucket-counts")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from ..session import shared_dir
 
@@ -24,3 +25,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = work_folder(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+# A join side of at most this many narrow rows (tens of megabytes) is copied to every executor.
+BROADCAST_ROWS = 2_000_000
+
+
+def copied_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+
+    For joins against long texts: the texts then stay where they are
+    scanned.  A larger side is joined by shuffling, with the same result.
+    """
+    return broadcast(df) if df.count() <= max_rows else df
