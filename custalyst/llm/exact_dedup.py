@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources import read_table
-from .storage import stored
+from .storage import copied_if_small, stored
 
 # A chunk is 256 to 4096 characters up to a line or sentence end; a stretch without one is cut at 4096.
 CHUNK_PATTERN = r"(?s).{256,4094}?(?:\n|[.!?] )|.{1,4096}"
@@ -92,9 +92,9 @@ def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col:
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeat")).distinct(), "exact-duplicates")
     same = (F.col(id_col).eqNullSafe(F.col("_id"))
             & (F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_sha")))
-    others = docs.join(dropped, same, "left_anti")
+    others = docs.join(copied_if_small(dropped), same, "left_anti")
     # Rows that repeat both id and text cannot be told apart by a key: keep one of each.
-    repeats = docs.join(dropped.where("_repeat"), same, "left_semi").dropDuplicates([id_col, text_col])
+    repeats = docs.join(copied_if_small(dropped.where("_repeat")), same, "left_semi").dropDuplicates([id_col, text_col])
     return others.unionByName(repeats)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..sources import read_table
 from .components import connected_components
-from .storage import stored
+from .storage import copied_if_small, stored
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -230,7 +230,7 @@ def without_near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE, s
     """``docs`` with one document, the one of the smallest id, left of each group of near duplicates."""
     found = near_duplicates(docs, max_distance, shingle_words, id_col, text_col)
     dropped = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct(), "near-duplicates")
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    return docs.join(copied_if_small(dropped), id_col, "left_anti").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
