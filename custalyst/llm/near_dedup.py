@@ -109,13 +109,14 @@ def chance_within(differ: np.ndarray, most: int) -> np.ndarray:
 
 def search_plan(together: np.ndarray, n: int, max_distance: int = MAX_DISTANCE) -> list[tuple[list[int], int]]:
     """(bits, threshold) of each part to search, for ``n`` fingerprints, at the least expected work."""
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(together) / n
     differ = 2 * share * (1 - share)
     best = (float("inf"), [])
     for parts in range(1, max_distance + 2):
         # cheapest[s]: least work so far with thresholds whose t + 1 add up to s.
         cheapest = {0: (0.0, [])}
-        for bits in correlated_parts(together, max(n, 1), parts):
+        for bits in correlated_parts(together, n, parts):
             chance = chance_within(differ[bits], max_distance)
             options = {0: 0.0}
             for t in range(max_distance + 1):

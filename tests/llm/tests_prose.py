@@ -1,0 +1,11 @@
+"""Invented text for the tests."""
+
+from __future__ import annotations
+
+import random
+
+
+def prose(seed: int, n: int) -> str:
+    """``n`` invented words."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choice(["ba", "do", "ri", "mel", "tos", "un"]) for _ in range(draw.randrange(1, 5))) for _ in range(n))
