@@ -52,43 +52,44 @@ def approx_spend_quantiles_by_education(spark: SparkSession, data_dir: str) -> D
     return out.select("education", "customers", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"))
 
 
-def spend_outlier_trimming(spark: SparkSession, data_dir: str, sigmas: float = SIGMA_LIMIT,
-                           max_rounds: int = 100) -> DataFrame:
-    """Flag spend outliers by repeated three-sigma clipping until a round removes nobody.
-
-    Each round is one global aggregate (count, mean, population deviation)
-    over the customers not yet removed; only these three numbers reach the
-    driver.  The customer spends are checkpointed once so rounds do not
-    recompute the current-profile merge.
+def spend_outlier_trimming(spark: SparkSession, data_dir: str, sigmas: float = SIGMA_LIMIT) -> DataFrame:
+    """Flag spend outliers by repeated three-sigma clipping until a round removes nobody."""
+    return trimmed_outliers(_current(spark, data_dir, list(SPEND_COLUMNS)).select("customer_id", spend_total().alias("spend")), sigmas)
+
+
+def trimmed_outliers(spends: DataFrame, sigmas: float = SIGMA_LIMIT) -> DataFrame:
+    """``spends`` (customer_id, spend) with outlier_round, final_mean and final_sd.
+
+    Each round is one global aggregate (count, mean, population deviation,
+    least and greatest spend) over the customers not yet removed.  A round
+    keeps the spends around the mean, so the two ends describe who is left.
+    Every round removes somebody, so the rounds end.
     """
-    shared_dir(spark)
-    spends = (_current(spark, data_dir, list(SPEND_COLUMNS)).select("customer_id", spend_total().alias("spend"))
-              .checkpoint(eager=True))
-    conditions: list = []
-    first = spends.agg(F.avg("spend").alias("m"), F.stddev_pop("spend").alias("s")).first()
-    final_mean, final_sd = first["m"], first["s"]
-    remaining = spends
-    for _ in range(max_rounds):
-        if final_mean is None:
-            break
-        out_now = F.abs(F.col("spend") - F.lit(final_mean)) > F.lit(sigmas) * F.lit(final_sd)
-        # One pass: how many this round removes, and the next round's statistics.
-        stats = remaining.agg(
-            F.count(F.when(out_now, 1)).alias("n"),
-            F.avg(F.when(~out_now, F.col("spend"))).alias("m"),
-            F.stddev_pop(F.when(~out_now, F.col("spend"))).alias("s")).first()
-        if stats["n"] == 0:
+    shared_dir(spends.sparkSession)
+    spends = spends.checkpoint()
+    spend = F.col("spend")
+
+    def left_after(rows: DataFrame, kept) -> tuple:
+        value = F.when(kept, spend)
+        return tuple(rows.agg(F.count(value), F.avg(value), F.stddev_pop(value), F.min(value), F.max(value)).first())
+
+    n, mean, sd, low, high = left_after(spends, F.lit(True))
+    bounds = []
+    while n:
+        kept = F.abs(spend - F.lit(mean)) <= F.lit(sigmas) * F.lit(sd)
+        after = left_after(spends.where(spend.between(low, high)), kept)
+        if after[0] == n:
             break
-        conditions.append(out_now)
-        remaining = remaining.where(~out_now)
-        final_mean, final_sd = stats["m"], stats["s"]
-    # The round that removed a customer is the first round whose condition holds.
+        n, mean, sd, low, high = after
+        bounds.append(F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")))
+    # The ranges are nested: a customer leaves in the round after those that keep them.
     outlier_round = F.lit(None).cast("int")
-    for number in range(len(conditions), 0, -1):
-        outlier_round = F.when(conditions[number - 1], F.lit(number)).otherwise(outlier_round)
+    if bounds:
+        survived = F.size(F.filter(F.array(*bounds), lambda b: spend.between(b["low"], b["high"])))
+        outlier_round = F.when(survived < len(bounds), survived + 1)
     return spends.select(
         "customer_id", "spend", outlier_round.alias("outlier_round"),
-        F.lit(final_mean).cast("double").alias("final_mean"), F.lit(final_sd).cast("double").alias("final_sd"))
+        F.lit(mean).cast("double").alias("final_mean"), F.lit(sd).cast("double").alias("final_sd"))
 
 
 def _spend_features(df: DataFrame) -> DataFrame:

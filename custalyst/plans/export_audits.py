@@ -20,13 +20,12 @@ from custalyst.plans import sql_snippets as _q
 from custalyst.plans.profile_reports import CANONICAL_EDUCATION
 from custalyst.session import output_dir
 from custalyst.sources import read_table
-from custalyst.sources.tables import spread_rows
 
 
-def _lines(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The export lines, spread over the cores when the scan is coarse (parsing is the cost)."""
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed export lines."""
     lines = read_table(spark, data_dir, "profile_lines")
-    return spread_rows(lines) if spread else lines
+    return lines
 
 
 def profile_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def enrollment_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw response-flag spelling of full-width lines and whether it counts as a responder."""
     fields = comma_fields("value")
-    flags = (_lines(spark, data_dir, spread=False).select("value").transform(spread_rows)
+    flags = (_lines(spark, data_dir).select("value")
              .select(fields.alias(FIELDS))
              .where(field_count() >= RATE_MIN_FIELDS)
              .groupBy(f(RESPONSE_FIELD).alias("flag")).agg(F.count(F.lit(1)).alias("lines")))
@@ -146,7 +145,7 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paths whose content repeats another path's, with the first path of each copy group."""
-    prints = file_fingerprints(_lines(spark, data_dir, spread=False))
+    prints = file_fingerprints(_lines(spark, data_dir))
     groups = prints.groupBy("_pairs", "_h1", "_h2").agg(
         F.min("path").alias("group_first"), F.count(F.lit(1)).alias("copies"))
     return (prints.join(groups.where(F.col("copies") >= 2), ["_pairs", "_h1", "_h2"])

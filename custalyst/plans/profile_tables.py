@@ -21,7 +21,6 @@ from custalyst.session import output_dir, shared_dir
 from custalyst.operators.versions import latest_per_key, link_versions
 from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log
 from custalyst.sources import read_table
-from custalyst.sources.tables import spread_rows
 
 SNAPSHOT_COLUMNS = ("customer_id", "branch", "education", "marital_status", "income", "dt_customer",
                     "mnt_wines", "mnt_fruits", "mnt_meat", "mnt_fish", "mnt_sweets", "mnt_gold",
@@ -52,12 +51,14 @@ def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str, ord
     if current is not None and fresh.isEmpty():
         # Every version in the batch was merged before: the table stays as it is.
         return current
-    append_delta(spark, seen_root, fresh)
-    counts = read_log(spark, seen_root).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    counts = (fresh if seen is None else seen.unionByName(fresh)).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
     rows = batch if current is None else current.drop(count_name).unionByName(batch)
     latest = latest_per_key(rows, key, order_col)
     merged = latest.join(counts, key, "left")
-    return spark.read.parquet(commit_version(spark, current_root, merged))
+    committed = spark.read.parquet(commit_version(spark, current_root, merged))
+    # The log comes last: after a stop in between, the next run merges the same batch again, with the same result.
+    append_delta(spark, seen_root, fresh)
+    return committed
 
 
 def upsert_profile_snapshot(spark: SparkSession, root: str, profiles: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def line_customer_latest(spark: SparkSession, data_dir: str, out_dir: str | None
     """One current record per customer id merged from re-exported export lines."""
     root = f"{output_dir(spark, 'line_customer_latest', out_dir, data_dir)}/customers"
     lines = read_table(spark, data_dir, "profile_lines").select("path", "line_no", "landed_at", "value")
-    table = upsert_line_customers(spark, root, spread_rows(lines))
+    table = upsert_line_customers(spark, root, lines)
     return table.select("customer_id", "education", "spend_total", "versions", "source_path")
 
 

@@ -17,15 +17,14 @@ from custalyst.operators.export_lines import spend_records
 from custalyst.operators.ranking import top_k_distinct_values, with_global_position
 from custalyst.operators.totals_lines import valid_totals
 from custalyst.plans import sql_snippets as _q
-from custalyst.session import output_dir
+from custalyst.session import output_dir, shared_dir
 from custalyst.sinks import sink_totals_tsv
 from custalyst.sources import read_table, scan_text_lines
-from custalyst.sources.tables import spread_rows
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export lines' text, spread over the cores when the scan is coarse."""
-    return spread_rows(read_table(spark, data_dir, "profile_lines").select("value"))
+    """The text of the export lines."""
+    return read_table(spark, data_dir, "profile_lines").select("value")
 
 
 def education_spend_totals(lines: DataFrame) -> DataFrame:
@@ -39,24 +38,17 @@ def read_stored_totals(spark: SparkSession, path: str, key: str = "education") -
     return valid_totals(scan_text_lines(spark, path)).select(F.col("key").alias(key), "total")
 
 
-def _stored_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
-    lines = spark.read.text(path)
-    parts = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 0)
-    return lines.where(parts != "").select(
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key),
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2).cast("double").alias("total"),
-        F.col("value").alias("line"))
-
-
 def spend_totals_from_lines(spark: SparkSession, lines: DataFrame, out_path: str) -> DataFrame:
-    """Stage one of the spend job: write per-education totals as one TSV file.
+    """Stage one of the spend job: per-education totals, also written as one TSV file.
 
-    Replaces earlier output at ``out_path`` and returns the stored rows
-    (``education, total, line``) read back from it.
+    Replaces earlier output at ``out_path`` and returns ``education, total,
+    line``.  The rows come from the totals themselves, because a name that
+    holds a line break cannot be read back from text.
     """
-    sink_totals_tsv(education_spend_totals(lines), out_path, "education", "total",
-                    single_file=True, replace=True)
-    return _stored_lines(spark, out_path, "education")
+    shared_dir(spark)
+    totals = education_spend_totals(lines).checkpoint()
+    sink_totals_tsv(totals, out_path, "education", "total", single_file=True, replace=True)
+    return totals.select("education", "total", key_total_line("education", "total").alias("line"))
 
 
 def spend_totals_by_education(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,17 +60,14 @@ def spend_totals_by_education(spark: SparkSession, data_dir: str, out_dir: str |
 def top_groups_by_spend(spark: SparkSession, lines: DataFrame, out: str, k: int = 3) -> DataFrame:
     """The two-stage spend job: totals to TSV, then the top ``k`` distinct totals.
 
-    Stage two reads the stored totals back (skipping malformed lines) and
-    keeps the ``k`` largest distinct totals; a tied total is shown once,
-    with the greatest education.  The result is written as one
-    ``education<TAB>total`` file, replacing earlier output.
+    Stage two keeps the ``k`` largest distinct totals; a tied total is shown
+    once, with the greatest education.  Both stages are also written as
+    ``education<TAB>total`` files, replacing earlier output.
     """
-    sink_totals_tsv(education_spend_totals(lines), f"{out}/totals", "education", "total",
-                    single_file=True, replace=True)
-    stored = read_stored_totals(spark, f"{out}/totals")
-    top = top_k_distinct_values(stored, "education", "total", k)
+    totals = spend_totals_from_lines(spark, lines, f"{out}/totals")
+    top = top_k_distinct_values(totals, "education", "total", k).select("education", "total")
     sink_totals_tsv(top, f"{out}/result", "education", "total", single_file=True, replace=True)
-    return _stored_lines(spark, f"{out}/result", "education").select("education", "total")
+    return top
 
 
 def top_education_by_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -115,6 +104,23 @@ def top_education_by_spend_with_ties(spark: SparkSession, data_dir: str, k: int
     return totals.orderBy(F.col("total").desc(), F.col("education").asc()).limit(k)
 
 
+def branch_spend_totals(lines: DataFrame, branches: DataFrame) -> DataFrame:
+    """Spend per branch and education of export lines (``branch, value``), with branch name and region.
+
+    Lines are totalled before the join, so each branch brings a few rows; a
+    branch missing from the list keeps its rows without name and region.
+    """
+    totals = (spend_records(lines.select("branch", "value"))
+              .groupBy("branch", "education").agg(F.sum("spend").alias("total"), F.count(F.lit(1)).alias("lines")))
+    names = branches.select(F.col("branch_code").alias("branch"), "branch_name", "region")
+    return totals.join(names, "branch", "left").select("branch", "branch_name", "region", "education", "total", "lines")
+
+
+def branch_spend_totals_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly spend report: per-branch, per-education totals of the landed export lines."""
+    return branch_spend_totals(read_table(spark, data_dir, "profile_lines"), read_table(spark, data_dir, "branches"))
+
+
 def sampled_spend_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                            seed: int | None = None) -> DataFrame:
     """Estimate total spend per education from a Bernoulli sample of lines.
@@ -154,6 +160,7 @@ def sampled_spend_estimate_with_error(spark: SparkSession, data_dir: str, fracti
     })
 
 __all__ = [
+    "branch_spend_totals", "branch_spend_totals_from_lines",
     "education_spend_ranking", "education_spend_totals", "read_stored_totals", "sampled_spend_estimate",
     "sampled_spend_estimate_with_error", "spend_totals_by_education", "spend_totals_from_lines",
     "top_education_by_spend", "top_education_by_spend_from_text", "top_education_by_spend_with_ties",

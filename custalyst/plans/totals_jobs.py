@@ -18,7 +18,6 @@ from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir
 from custalyst.sinks import sink_totals_tsv
 from custalyst.sources import read_table
-from custalyst.sources.tables import spread_rows
 
 
 def totals_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
@@ -27,12 +26,10 @@ def totals_top_k(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Written as ``key<TAB>total`` lines to one file.
     """
     out = output_dir(spark, "totals_top_k", out_dir, data_dir)
-    stored = valid_totals(spread_rows(read_table(spark, data_dir, "total_lines").select("value")))
+    stored = valid_totals(read_table(spark, data_dir, "total_lines").select("value"))
     top = top_k_distinct_values(stored, "key", "total", k)
     sink_totals_tsv(top, f"{out}/result", "key", "total", single_file=True, replace=True)
-    return spark.read.text(f"{out}/result").select(
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias("key"),
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2).cast("double").alias("total"))
+    return top.select("key", "total")
 
 
 def totals_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,7 +39,7 @@ def totals_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     a single-task window; the ``key<TAB>total`` lines are written in order.
     """
     out = output_dir(spark, "totals_ranking", out_dir, data_dir)
-    stored = valid_totals(spread_rows(read_table(spark, data_dir, "total_lines"))).select("key", "total", "path", "line_no")
+    stored = valid_totals(read_table(spark, data_dir, "total_lines")).select("key", "total", "path", "line_no")
     order = [F.col("total").desc(), F.col("key").asc(), F.col("path").asc(), F.col("line_no").asc()]
     ranked = with_global_position(stored, order)
     ranked.select(key_total_line("key", "total").alias("value")).write.mode("overwrite").text(f"{out}/ranking")
@@ -51,13 +48,11 @@ def totals_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def totals_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines the ranking jobs skip, with reason ``bad_format`` or ``bad_number``."""
-    lines = spread_rows(read_table(spark, data_dir, "total_lines"))
+    lines = read_table(spark, data_dir, "total_lines")
     return rejected_totals(lines).select("path", "line_no", "value", "reason")
 
 
 
-
-
 def stored_totals_key_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key of the stored totals ranked by its summed total.
 
@@ -66,7 +61,7 @@ def stored_totals_key_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     total descending and key ascending; ``position`` is the 1-based row
     number, computed without a single-task window.
     """
-    stored = valid_totals(spread_rows(read_table(spark, data_dir, "total_lines").select("value")))
+    stored = valid_totals(read_table(spark, data_dir, "total_lines").select("value"))
     per_key = stored.groupBy("key").agg(F.sum("total").alias("total"), F.count(F.lit(1)).alias("lines"))
     ranked = with_global_position(per_key, [F.col("total").desc_nulls_last(), F.col("key").asc()])
     return ranked.select("position", "key", "total", "lines")

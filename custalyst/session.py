@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -69,6 +68,8 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None, source
         return out_dir.rstrip("/")
     folder = f"{shared_dir(spark)}/custalyst/{job}"
     if source:
-        digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+        full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        digest = hashlib.sha1(full.encode("utf-8")).hexdigest()[:12]
         folder = f"{folder}/input-{digest}"
     return folder

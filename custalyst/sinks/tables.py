@@ -37,6 +37,13 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(versions)
 
 
+def next_number(spark: SparkSession, root: str, prefix: str) -> int:
+    """The number after every folder of ``root``, so that one left by a stopped write is never in the way."""
+    fs, path = _fs_and_path(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max([int(n[len(prefix):]) for n in names if n.startswith(prefix)], default=0) + 1
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:08d}"
 
@@ -53,8 +60,7 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 def commit_version(spark: SparkSession, root: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table and return its folder."""
-    versions = committed_versions(spark, root)
-    target = version_path(root, (versions[-1] + 1) if versions else 1)
+    target = version_path(root, next_number(spark, root, VERSION_PREFIX))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -88,8 +94,6 @@ def read_log(spark: SparkSession, root: str) -> DataFrame | None:
 
 def append_delta(spark: SparkSession, root: str, df: DataFrame) -> str:
     """Commit ``df`` as the next delta of an append-only log and return its folder."""
-    deltas = committed_deltas(spark, root)
-    number = int(deltas[-1].rstrip("/").rsplit(DELTA_PREFIX, 1)[1]) + 1 if deltas else 1
-    target = f"{root.rstrip('/')}/{DELTA_PREFIX}{number:08d}"
+    target = f"{root.rstrip('/')}/{DELTA_PREFIX}{next_number(spark, root, DELTA_PREFIX):08d}"
     df.write.mode("errorifexists").parquet(target)
     return target
