@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 
 from custalyst.llm import components, exact_dedup, near_dedup, passage_dedup
-from tests_prose import prose
+from corpus_docs import no_docs, odd_docs, prose
 
 
 def test_exact_duplicates_match_sql(spark, sf0001):

@@ -10,7 +10,7 @@ import numpy as np
 import tiktoken
 
 from custalyst.llm import byte_bpe, language_id, packing, quality_model, quality_rules, sharding, token_counts, tokenizing
-from tests_prose import prose
+from corpus_docs import no_docs, odd_docs, prose
 
 
 def test_bpe_matches_tiktoken_and_decodes(odd_docs, no_docs):
