@@ -120,21 +120,18 @@ def with_group_rank(df: DataFrame, group_cols: list[str], value: str, descending
                     name: str = "rank", tie_count: str | None = None) -> DataFrame:
     """SQL ``RANK()`` of ``value`` within groups: 1 + rows of the group strictly before it.
 
-    Rows are numbered with ``with_group_row_number`` and each (group, value)
-    takes the number of its first row; that lookup is a partial aggregation
-    joined back, so a hot value is combined per task before the shuffle.
-    Nulls sort last and tie with each other.  ``tie_count`` adds the number
-    of rows sharing the row's value.
+    Rows are counted per distinct value, a running sum over those counts
+    gives each value its rank, and the ranks are joined back; the rows
+    themselves are never sorted.  ``df`` is read twice, so store it first
+    when it is costly.  Nulls sort last and tie with each other.
+    ``tie_count`` adds the number of rows sharing the row's value.
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    numbered = with_group_row_number(df, group_cols, [order], "_rn")
-    aggs = [F.min("_rn").alias("_first")]
-    if tie_count:
-        aggs.append(F.count(F.lit(1)).alias(tie_count))
-    firsts = numbered.groupBy(*group_cols, value).agg(*aggs)
-    extra = [tie_count] if tie_count else []
-    joined = _join_back(numbered, firsts, group_cols + [value], ["_first", *extra])
-    return joined.select(*df.columns, F.col("_first").cast("int").alias(name), *extra)
+    counts = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_ties_of_value"))
+    ranks = with_group_prefix_sum(counts, group_cols, [order], "_ties_of_value", "_before")
+    joined = _join_back(df, ranks, group_cols + [value], ["_before", "_ties_of_value"])
+    extra = [F.col("_ties_of_value").alias(tie_count)] if tie_count else []
+    return joined.select(*df.columns, (F.col("_before") + 1).cast("int").alias(name), *extra)
 
 
 def top_k_per_group_with_ties(df: DataFrame, group_cols: list[str], value: str, k: int,

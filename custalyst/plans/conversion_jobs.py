@@ -23,13 +23,20 @@ from custalyst.operators.export_lines import (
 from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir, shared_dir
 from custalyst.sinks import sink_ordered_text
-from custalyst.sources import read_table
+from custalyst.sources import read_table, scan_ordered_text_lines
 
 
 def first_line(lines: DataFrame) -> str | None:
-    """Text of the first line by (path, line_no): a one-row aggregate, no sort."""
-    row = lines.agg(F.min_by("value", F.struct("path", "line_no")).alias("header")).first()
-    return None if row is None else row["header"]
+    """Text of the first line by (path, line_no).
+
+    The position is found without reading any text; the text then comes
+    from a scan that skips all files and row groups without that position.
+    """
+    place = lines.agg(F.min(F.struct("path", "line_no")).alias("place")).first()["place"]
+    if place is None:
+        return None
+    at_place = F.col("path").eqNullSafe(place["path"]) & F.col("line_no").eqNullSafe(place["line_no"])
+    return lines.where(at_place).agg(F.min("value").alias("header")).first()["header"]
 
 
 def drop_header_copies(lines: DataFrame, header: str | None) -> DataFrame:
@@ -72,6 +79,11 @@ def web_conversion_by_year(spark: SparkSession, data_dir: str, out_dir: str | No
     return conversion_report(spark, lines, f"{out}/report", replace=replace)
 
 
+def web_conversion_by_year_from_text(spark: SparkSession, landing: str, out_dir: str,
+                                     replace: bool = True) -> DataFrame:
+    """The same job reading landed export files as plain text."""
+    return conversion_report(spark, scan_ordered_text_lines(spark, landing), f"{out_dir}/report", replace=replace)
+
 
 def conversion_by_year_and_education_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responder web conversion per enrollment year and education, from export lines.

@@ -103,19 +103,25 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _file_day() -> F.Column:
-    return F.to_date(F.regexp_extract("path", r"day=(\d{4}-\d{2}-\d{2})", 1))
+    return F.try_to_date(F.regexp_extract("path", r"day=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
 
 
 def branch_feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable share of landed export volume per listed branch, with late files."""
+    """Usable share of landed export volume per listed branch, with late files.
+
+    Lines are counted per file and files per branch, so no line is sent on
+    for the distinct counts.  A file without a day in its path is never late.
+    """
     kind = F.col("kind")
     late = F.to_date("landed_at") > _file_day()
-    per_branch = _classified(spark, data_dir).groupBy("branch").agg(
-        F.count_distinct("path").alias("files"),
+    per_file = _classified(spark, data_dir).groupBy("branch", "path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(kind == "record", 1)).alias("record_lines"),
         F.count(F.when(kind == "header", 1)).alias("_headers"),
-        F.count_distinct(F.when(late, F.col("path"))).alias("late_files"))
+        F.bool_or(late).alias("_late"))
+    per_branch = per_file.groupBy("branch").agg(
+        F.count("path").alias("files"), F.sum("lines").alias("lines"), F.sum("record_lines").alias("record_lines"),
+        F.sum("_headers").alias("_headers"), F.count(F.when(F.col("_late"), F.col("path"))).alias("late_files"))
     branches = read_table(spark, data_dir, "branches").select("branch_code", "branch_name", "region")
     out = branches.join(per_branch, branches["branch_code"] == per_branch["branch"], "left")
     usable = F.col("lines") - F.col("_headers")
@@ -133,12 +139,13 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     Two 60-bit slices of a SHA-256 of every distinct pair are summed as
     decimals (no overflow), together with the pair count: equal sets give
     equal fingerprints, and unequal sets collide with negligible
-    probability.  No file is ever gathered into one row.
+    probability.  Repeats are dropped by digest, so the text itself is never
+    shuffled, and no file is ever gathered into one row.
     """
-    pairs = lines.select("path", "line_no", "value").dropDuplicates(["path", "line_no", "value"])
     digest = F.sha2(F.concat_ws("\u0001", F.col("line_no").cast("string"), F.col("value")), 256)
-    part1 = F.conv(F.substring(digest, 1, 15), 16, 10).cast("decimal(38,0)")
-    part2 = F.conv(F.substring(digest, 16, 15), 16, 10).cast("decimal(38,0)")
+    pairs = lines.select("path", F.substring(digest, 1, 30).alias("digest")).distinct()
+    part1 = F.conv(F.substring("digest", 1, 15), 16, 10).cast("decimal(38,0)")
+    part2 = F.conv(F.substring("digest", 16, 15), 16, 10).cast("decimal(38,0)")
     return pairs.groupBy("path").agg(
         F.count(F.lit(1)).alias("_pairs"), F.sum(part1).alias("_h1"), F.sum(part2).alias("_h2"))
 

@@ -226,12 +226,13 @@ def top_customers_per_education(spark: SparkSession, data_dir: str, k: int = 10)
 def customer_spend_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend rank, percentile rank and share of the education's spend, per customer.
 
-    Ranks come from ``with_group_rank`` (range-partitioned, so a large
-    education never sorts in one task); group sizes and spends are a
-    partial aggregation joined back by education.
+    Ranks come from counts per distinct spend (``with_group_rank``), so
+    customers are never sorted; group sizes and spends are a partial
+    aggregation joined back by education.
     """
+    shared_dir(spark)
     cur = (_current(spark, data_dir, ["education", *SPEND_COLUMNS])
-           .select("customer_id", education_label().alias("education"), spend_total().alias("spend")))
+           .select("customer_id", education_label().alias("education"), spend_total().alias("spend")).checkpoint())
     ranked = with_group_rank(cur, ["education"], "spend", descending=True, name="spend_rank", tie_count="_ties")
     groups = cur.groupBy("education").agg(F.count(F.lit(1)).alias("_n"), F.sum("spend").alias("_group_spend"))
     joined = (ranked.join(groups, ranked["education"].eqNullSafe(groups["education"]))
@@ -310,27 +311,27 @@ def rfm_segments(spark: SparkSession, data_dir: str, scores: int = 5) -> DataFra
 
     For a measure, ``r`` = 1 + customers with a strictly worse value (greater
     recency, smaller frequency or monetary) and the score is
-    ``1 + floor(5 (r - 1) / N)``.  Each rank is a distributed ``RANK()``
-    (``with_group_rank`` with no group), so no single task sorts everyone.
+    ``1 + floor(5 (r - 1) / N)``.  Ranks come from counts per distinct value
+    (``with_group_rank`` with no group), so customers are never sorted.
     A missing recency compares with nothing and scores 1.
     """
     cur = _current(spark, data_dir, ["recency", "num_web_purchases", "num_catalog_purchases", "num_store_purchases", "num_deals_purchases", *SPEND_COLUMNS])
     purchases = [zero(c).cast("long") for c in
                  ("num_web_purchases", "num_catalog_purchases", "num_store_purchases", "num_deals_purchases")]
     frequency = purchases[0] + purchases[1] + purchases[2] + purchases[3]
-    base = cur.select("customer_id", "recency", frequency.alias("frequency"), spend_total().alias("monetary"))
-    r = with_group_rank(base, [], "recency", descending=True, name="_r")
-    r = r.withColumn("_r", F.when(F.col("recency").isNull(), 1).otherwise(F.col("_r")))
-    f = with_group_rank(base.select("customer_id", "frequency"), [], "frequency", name="_f")
-    m = with_group_rank(base.select("customer_id", "monetary"), [], "monetary", name="_m")
+    shared_dir(spark)
+    base = cur.select("customer_id", "recency", frequency.alias("frequency"), spend_total().alias("monetary")).checkpoint()
+    ranked = with_group_rank(base, [], "recency", descending=True, name="_r")
+    ranked = ranked.withColumn("_r", F.when(F.col("recency").isNull(), 1).otherwise(F.col("_r")))
+    ranked = with_group_rank(ranked, [], "frequency", name="_f")
+    ranked = with_group_rank(ranked, [], "monetary", name="_m")
     # N is one number: a count, not the customers themselves.
     n = base.count()
-    joined = r.join(f.select("customer_id", "_f"), "customer_id").join(m.select("customer_id", "_m"), "customer_id")
 
     def score(rank_col: str):
         return (F.lit(1) + F.floor(F.lit(scores) * (F.col(rank_col) - 1) / F.lit(max(n, 1)))).cast("int")
 
-    out = joined.select("customer_id", "recency", "frequency", "monetary",
+    out = ranked.select("customer_id", "recency", "frequency", "monetary",
                         score("_r").alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"))
     return out.withColumn("segment", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"),
                                               F.col("m_score").cast("string")))

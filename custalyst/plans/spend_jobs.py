@@ -83,21 +83,31 @@ def top_education_by_spend_from_text(spark: SparkSession, landing: str, out_dir:
     return top_groups_by_spend(spark, scan_text_lines(spark, landing), out_dir, k)
 
 
-def education_spend_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every education ranked by total spend (ties kept), written in rank order.
+def spend_ranking(lines: DataFrame, out_path: str) -> DataFrame:
+    """Every education of ``lines`` ranked by total spend (ties kept), written in rank order.
 
     ``position`` is the 1-based row number ordering by total descending and
     then education ascending; the ``education<TAB>total`` lines are written
     in that order over part files that concatenate in order.
     """
-    out = output_dir(spark, "education_spend_ranking", out_dir, data_dir)
-    totals = education_spend_totals(_lines(spark, data_dir))
+    totals = education_spend_totals(lines)
     ranked = with_global_position(totals, [F.col("total").desc(), F.col("education").asc()])
     ranked.select(key_total_line("education", "total").alias("value")) \
-        .write.mode("overwrite").text(f"{out}/ranking")
+        .write.mode("overwrite").text(out_path)
     return ranked.select(F.col("position").cast("int"), "education", "total")
 
 
+def education_spend_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full ranking of education levels by total spend from the landed export lines."""
+    out = output_dir(spark, "education_spend_ranking", out_dir, data_dir)
+    return spend_ranking(_lines(spark, data_dir), f"{out}/ranking")
+
+
+def education_spend_ranking_from_text(spark: SparkSession, landing: str, out_dir: str) -> DataFrame:
+    """The same job reading landed export files as plain text."""
+    return spend_ranking(scan_text_lines(spark, landing), f"{out_dir}/ranking")
+
+
 def top_education_by_spend_with_ties(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Ordinary top ``k``: educations by total descending, then name; ties are separate rows."""
     totals = education_spend_totals(_lines(spark, data_dir))
@@ -161,10 +171,10 @@ def sampled_spend_estimate_with_error(spark: SparkSession, data_dir: str, fracti
 
 __all__ = [
     "branch_spend_totals", "branch_spend_totals_from_lines",
-    "education_spend_ranking", "education_spend_totals", "read_stored_totals", "sampled_spend_estimate",
+    "education_spend_ranking", "education_spend_ranking_from_text", "education_spend_totals", "read_stored_totals", "sampled_spend_estimate",
     "sampled_spend_estimate_with_error", "spend_totals_by_education", "spend_totals_from_lines",
     "top_education_by_spend", "top_education_by_spend_from_text", "top_education_by_spend_with_ties",
-    "top_groups_by_spend",
+    "spend_ranking", "top_groups_by_spend",
 ]
 
 

@@ -22,6 +22,12 @@ def _fs_and_path(spark: SparkSession, root: str):
     return fs, path
 
 
+def ensure_folder(spark: SparkSession, root: str) -> None:
+    """Create ``root`` if it is missing, so that a table without rows can be read."""
+    fs, path = _fs_and_path(spark, root)
+    fs.mkdirs(path)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the complete versions under ``root`` (those with a success marker)."""
     fs, path = _fs_and_path(spark, root)

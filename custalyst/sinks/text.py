@@ -31,13 +31,12 @@ def sink_ordered_text(df: DataFrame, path: str, line: Column | str,
     """Write lines sorted by ``order_by`` over part files that concatenate in order.
 
     The sort is a range exchange, so part ``i`` holds keys below part ``i+1``.
+    ``single_file`` gathers the lines, which should be few, before it sorts them.
     By default the write fails when the folder exists; ``replace`` overwrites.
     """
     line_col = F.col(line) if isinstance(line, str) else line
-    ordered = df.orderBy(*order_by).select(line_col.alias("value"))
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode(_mode(replace)).text(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
+    ordered.select(line_col.alias("value")).write.mode(_mode(replace)).text(path)
 
 
 def sink_overwrite(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:

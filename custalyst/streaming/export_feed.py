@@ -19,7 +19,7 @@ from custalyst.operators.export_lines import (
 from custalyst.operators.ranking import top_k_distinct_values
 from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir
-from custalyst.sinks.tables import commit_version, read_current
+from custalyst.sinks.tables import commit_version, ensure_folder, read_current
 from custalyst.sources import read_table
 from custalyst.sources.replay import fresh_folder, land_slices, slice_bounds
 
@@ -27,9 +27,14 @@ from custalyst.sources.replay import fresh_folder, land_slices, slice_bounds
 # first run of the stream and the rest before the restart.
 REPLAY_SLICES = 4
 
+RECORD_SCHEMA = (
+    "path string, line_no long, landed_at timestamp_ntz, customer_id long, education string, "
+    "spend_total double, web_purchases double, web_visits double, responded boolean")
+
 
 def landing_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder of Parquet files as a stream (oldest files first)."""
+    """Read a landing folder of Parquet files as a stream (oldest files first); it may still have to be made."""
+    ensure_folder(spark, landing)
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -45,16 +50,21 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
     """Append usable lines as typed records and unusable ones, with a reason, to quarantine.
 
     Each micro-batch writes ``batch_id=<n>`` folders with overwrite, so a
-    batch replayed after a failure replaces its own output.  Exact repeats
-    of a line (same path and line number, landing together) give one record.
+    batch replayed after a failure replaces its own output.  A line that
+    lands again (same path and line number), in the same batch or a later
+    one, gives one record.
     """
     cols = typed_record_columns()
+    ensure_folder(lines.sparkSession, records_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = with_fields(batch)
         usable = (parsed.where(is_usable_record())
                   .select("path", "line_no", "landed_at", *[c.alias(n) for n, c in cols.items()])
                   .dropDuplicates(["path", "line_no"]))
+        stored = (batch.sparkSession.read.schema("path string, line_no long, batch_id long").parquet(records_dir)
+                  .where(F.col("batch_id") < batch_id).join(batch.select("path").distinct(), "path", "left_semi"))
+        usable = usable.join(stored, ["path", "line_no"], "left_anti")
         rejected = (parsed.withColumn("reason", feed_reject_reason()).where(F.col("reason").isNotNull())
                     .select("path", "line_no", "branch", "value", "landed_at", "reason"))
         usable.write.mode("overwrite").parquet(f"{records_dir}/batch_id={batch_id}")
@@ -82,7 +92,7 @@ def profile_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     base = _replay(spark, data_dir, "profile_feed_ingest", out_dir,
                    lambda stream, b: ingest_export_lines(stream, f"{b}/records", f"{b}/quarantine",
                                                          f"{b}/checkpoint"))
-    records = spark.read.parquet(f"{base}/records")
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{base}/records")
     return records.select("path", "line_no", F.col("landed_at").cast("timestamp"), "customer_id", "education",
                           "spend_total", "web_purchases", "web_visits", "responded")
 
@@ -114,7 +124,7 @@ def streaming_spend_totals_by_education(spark: SparkSession, data_dir: str, out_
     """Per-education spend totals kept current as export files land."""
     base = _replay(spark, data_dir, "streaming_spend_totals_by_education", out_dir,
                    lambda stream, b: publish_spend_totals(stream, f"{b}/totals", f"{b}/checkpoint"))
-    return read_current(spark, f"{base}/totals").select("education", "total", "lines")
+    return read_current(spark, f"{base}/totals", "education string, total double, lines long").select("education", "total", "lines")
 
 
 def streaming_top_education_by_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,7 +132,7 @@ def streaming_top_education_by_spend(spark: SparkSession, data_dir: str, out_dir
     base = _replay(spark, data_dir, "streaming_top_education_by_spend", out_dir,
                    lambda stream, b: publish_spend_totals(stream, f"{b}/totals", f"{b}/checkpoint",
                                                           top_root=f"{b}/top"))
-    return read_current(spark, f"{base}/top").select("education", "total")
+    return read_current(spark, f"{base}/top", "education string, total double").select("education", "total")
 
 
 # Checks in DuckDB SQL over the same tables (final results equal the batch answers).

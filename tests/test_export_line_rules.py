@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from custalyst.operators.ranking import top_k_distinct_values
 from custalyst.operators.totals_lines import rejected_totals, valid_totals
 from custalyst.plans.conversion_jobs import (
-    conversion_report, drop_header_copies, first_line, responder_rates_by_year,
+    conversion_report, drop_header_copies, first_line, responder_rates_by_year, web_conversion_by_year_from_text,
 )
 from custalyst.plans.spend_jobs import (
-    education_spend_totals, top_education_by_spend_from_text, top_groups_by_spend,
+    education_spend_ranking_from_text, education_spend_totals, top_education_by_spend_from_text, top_groups_by_spend,
 )
 
 HEADER = "ID,Year_Birth,Education" + ",c" * 26
@@ -151,6 +151,24 @@ def test_spend_job_over_landed_text_files(spark, scratch):
     assert again == got
 
 
+def test_ranking_and_conversion_over_landed_text_files(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    rows = small_lines()
+    for name, part in (("a.csv", rows[:4]), ("b.csv", [rows[0]] + rows[4:])):
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(part) + "\n")
+    ranked = education_spend_ranking_from_text(spark, landing, f"{scratch}/out").orderBy("position").collect()
+    assert [(r.position, r.education, r.total) for r in ranked][:3] == [
+        (1, "Graduation", 698626.0), (2, "PhD", 326791.0), (3, "Master", 226359.0)]
+    assert read_parts(f"{scratch}/out/ranking").startswith("Graduation\t698626.0\nPhD\t326791.0\n")
+    table = spark.createDataFrame([("a", i, line) for i, line in enumerate(rows)], "path string, line_no long, value string")
+    expected = conversion_report(spark, table, f"{scratch}/expected").orderBy("year").collect()
+    got = web_conversion_by_year_from_text(spark, landing, f"{scratch}/out").orderBy("year").collect()
+    assert got == expected and got
+    assert read_parts(f"{scratch}/out/report") == "".join(r.report + "\n" for r in got)
+
+
 # Stored totals lines, made up to hit each reject rule and a tie.
 TOTALS_LINES = ["A\t50.0", "B\t50.0", "C\t1.0E7", "D\t20.0\t", " E \t -5 ", "", "F", "G\t1\t2", "H\tx", "\t7"]
 

@@ -55,6 +55,23 @@ def test_restart_equals_one_run(spark, scratch, sf001):
     assert spark.read.parquet(f"{staged}/records").count() == a.count()
 
 
+def test_line_landing_again_in_a_later_batch_gives_one_record(spark, scratch, sf0001):
+    lines = read_table(spark, sf0001, "profile_lines")
+    for _ in range(2):
+        lines.write.mode("append").parquet(f"{scratch}/landing")
+        ef.ingest_export_lines(ef.landing_stream(spark, f"{scratch}/landing", lines.schema),
+                               f"{scratch}/records", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+    records = spark.read.parquet(f"{scratch}/records").select("path", "line_no")
+    assert records.count() == records.distinct().count() > 0
+
+
+@pytest.mark.parametrize("job", [
+    ef.profile_feed_ingest, ef.streaming_spend_totals_by_education, ef.streaming_top_education_by_spend])
+def test_empty_export_gives_an_empty_result(spark, scratch, sf0001, job):
+    read_table(spark, sf0001, "profile_lines").limit(0).write.parquet(f"{scratch}/data/profile_lines.parquet")
+    assert job(spark, f"{scratch}/data", out_dir=f"{scratch}/out").count() == 0
+
+
 def test_closed_windows_are_logged_once_and_final(spark, scratch, sf001):
     from custalyst.sinks.tables import read_current, read_log
     visits = read_table(spark, sf001, "site_visits")
