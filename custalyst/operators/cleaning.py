@@ -8,6 +8,9 @@ dates and numbers read as Java double literals.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ from custalyst.functions import (
 )
 
 
-def _c(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def is_header(text: Column, prefix: str = "id,", marker: str = "Year_Birth") -> Column:
+    """True when a trimmed line starts with ``prefix`` in any case or contains ``marker`` in exactly that case."""
+    return starts_with_ci(text, prefix) | text.contains(marker)
 
 
 def drop_blank_lines(df: DataFrame, col: str = "value") -> DataFrame:
@@ -27,25 +31,31 @@ def drop_blank_lines(df: DataFrame, col: str = "value") -> DataFrame:
 
 def drop_header_by_pattern(df: DataFrame, col: str = "value", prefix: str = "id,",
                            marker: str = "Year_Birth") -> DataFrame:
-    """Drop every line that looks like a header, wherever it occurs.
+    """Drop every line that looks like a header (see :func:`is_header`), wherever it occurs."""
+    return df.where(~is_header(trimmed(col), prefix, marker))
+
+
+def first_line(df: DataFrame, col: str = "value", order: tuple[str, ...] = ("path", "line_no")) -> str | None:
+    """Text of the first line by ``order``.
 
-    A header starts (after trimming) with ``prefix`` in any case, or
-    contains ``marker`` in exactly that case.
+    The position is found without reading any text; the text then comes
+    from a scan that skips all files and row groups without that position.
     """
-    text = trimmed(col)
-    return df.where(~starts_with_ci(text, prefix) & ~text.contains(marker))
+    place = df.agg(F.min(F.struct(*order)).alias("place")).first()["place"]
+    if place is None:
+        return None
+    at_place = reduce(and_, [F.col(c).eqNullSafe(place[c]) for c in order])
+    return df.where(at_place).agg(F.min(col).alias("header")).first()["header"]
 
 
 def drop_header_by_first_line(df: DataFrame, col: str = "value",
                               order: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
     """Drop every exact copy of the first line (by ``order``), taken as the header.
 
-    The first line is found with a one-row aggregate; input without lines
-    is returned unchanged.  Note that input without a header loses all
-    copies of its first record.
+    Input without lines is returned unchanged.  Note that input without a
+    header loses all copies of its first record.
     """
-    row = df.agg(F.min_by(col, F.struct(*order)).alias("_first")).first()
-    header = None if row is None else row["_first"]
+    header = first_line(df, col, order)
     return df if header is None else df.where(F.col(col) != F.lit(header))
 
 

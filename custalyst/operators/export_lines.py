@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from custalyst.functions import (
-    comma_fields, field, is_lenient_dmy, java_double, java_double_or_zero,
-    starts_with_ci, sum_of, trimmed,
+    comma_fields, field, is_lenient_dmy, java_double, java_double_or_zero, sum_of, trimmed,
 )
+from custalyst.operators import cleaning
 
 # Zero-based positions in an export line.
 ID_FIELD = 0
@@ -30,11 +30,6 @@ RESPONSE_FIELD = 28
 SPEND_MIN_FIELDS = 15
 RATE_MIN_FIELDS = 29
 
-# Header detection: a line starting with "id," in any case, or holding the
-# name of the birth-year column in exactly this case.
-HEADER_PREFIX = "id,"
-HEADER_MARKER = "Year_Birth"
-
 # Responder flag as written by the export system.
 RESPONDER_FLAG = "1"
 
@@ -67,20 +62,18 @@ def is_blank() -> Column:
 
 
 def is_header() -> Column:
-    return starts_with_ci(F.col(TEXT), HEADER_PREFIX) | F.col(TEXT).contains(HEADER_MARKER)
-
-
-def is_spend_record() -> Column:
-    """Line rule of the spend jobs: not blank, not a header, 15+ fields, education."""
-    return (~is_blank() & ~is_header() & (field_count() >= SPEND_MIN_FIELDS)
-            & (tf(EDUCATION_FIELD) != ""))
+    return cleaning.is_header(F.col(TEXT))
 
 
 def spend_records(lines: DataFrame) -> DataFrame:
-    """Lines the spend jobs count, with ``education`` and line ``spend``."""
-    return (with_fields(lines)
-            .where(is_spend_record())
-            .withColumns({"education": tf(EDUCATION_FIELD), "spend": line_spend()}))
+    """Lines the spend jobs count, with ``education`` and line ``spend``.
+
+    They are not blank, not a header, and have 15 or more fields and an education.
+    """
+    records = cleaning.drop_header_by_pattern(cleaning.drop_blank_lines(lines))
+    wide = cleaning.filter_min_fields(with_fields(records), SPEND_MIN_FIELDS, FIELDS)
+    named = cleaning.filter_nonempty_key(wide.withColumn("education", f(EDUCATION_FIELD)), "education")
+    return cleaning.trim_fields(named, ["education"]).withColumn("spend", line_spend())
 
 
 def line_spend() -> Column:

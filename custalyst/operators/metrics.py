@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from custalyst.functions import safe_ratio, sum_of, zero_if_null
+from custalyst.functions import sum_of, zero_if_null
 
 # Spend columns of a typed profile, in export order.
 SPEND_COLUMNS = ("mnt_wines", "mnt_fruits", "mnt_meat", "mnt_fish", "mnt_sweets", "mnt_gold")
@@ -17,10 +17,6 @@ def row_total(cols=SPEND_COLUMNS) -> Column:
     return sum_of([zero_if_null(c) for c in cols])
 
 
-def with_row_total(df: DataFrame, cols=SPEND_COLUMNS, name: str = "spend") -> DataFrame:
-    return df.withColumn(name, row_total(cols))
-
-
 def grouped_sum(df: DataFrame, key: str | list[str], value: str, name: str = "total") -> DataFrame:
     """Sum one measure per key (partial sums before the shuffle, final after)."""
     return df.groupBy(key).agg(F.sum(value).alias(name))
@@ -29,8 +25,3 @@ def grouped_sum(df: DataFrame, key: str | list[str], value: str, name: str = "to
 def grouped_multi_sum(df: DataFrame, key: str | list[str], values: dict[str, Column]) -> DataFrame:
     """Several sums per key in one pass."""
     return df.groupBy(key).agg(*[F.sum(c).alias(n) for n, c in values.items()])
-
-
-def with_safe_ratio(df: DataFrame, num: str, den: str, name: str = "rate",
-                    zero_value: float | None = 0.0) -> DataFrame:
-    return df.withColumn(name, safe_ratio(num, den, zero_value))

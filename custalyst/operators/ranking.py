@@ -24,11 +24,6 @@ def top_k_distinct_values(df: DataFrame, key: str, value: str, k: int = 3) -> Da
             .select(key, value))
 
 
-def top_k_rows(df: DataFrame, order_by: list[Column], k: int) -> DataFrame:
-    """Ordinary top-k: the first ``k`` rows in ``order_by`` order, ties separate."""
-    return df.orderBy(*order_by).limit(k)
-
-
 def sort_by_value_desc(df: DataFrame, key: str, value: str) -> DataFrame:
     """All rows by value descending, ties by key ascending."""
     return df.orderBy(F.col(value).desc(), F.col(key).asc())
@@ -55,17 +50,13 @@ def with_global_position(df: DataFrame, order_by: list[Column], name: str = "pos
     if checkpoint:
         shared_dir(df.sparkSession)
         sorted_df = sorted_df.checkpoint(eager=True)
-    # One row per partition: the number of partitions bounds its size.
-    counts = sorted_df.groupBy("_part").count().collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = running
-        running += row["count"]
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) \
-        if offsets else F.create_map().cast("map<int,bigint>")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
-    position = F.coalesce(offset_map[F.col("_part")], F.lit(0)) + in_part + 1
-    return sorted_df.withColumn(name, position).drop("_part", "_row")
+    # One row per partition: the number of partitions bounds what is copied.
+    return (sorted_df.join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (F.col("_before") + in_part + 1).alias(name)))
 
 
 def _join_back(big: DataFrame, small: DataFrame, cols: list[str], extra: list[str]) -> DataFrame:

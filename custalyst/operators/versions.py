@@ -36,22 +36,19 @@ def distinct_versions(df: DataFrame, key: str | list[str], order_col: str) -> Da
     return df.dropDuplicates(keys + [order_col])
 
 
-def link_versions(versions: DataFrame, key: str, time_col: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Number one-row-per-version data and link each version to its neighbours.
-
-    Adds ``version_no`` (1 = oldest), ``next_<time_col>``, ``prev_<time_col>``
-    and ``prev_<c>`` for each column in ``carry``.  Numbers come from
-    ``with_group_row_number`` and neighbours from joins of version ``n`` to
-    ``n + 1`` and ``n - 1`` of the same key; the join keys include the
-    version number, so a key with very many versions is never sorted or
-    joined in one task.
+def link_versions(versions: DataFrame, key: str, time_col: str, carry: tuple[str, ...] = (),
+                  to: str = "next") -> DataFrame:
+    """Number one-row-per-version data and link each version to its ``next`` or ``prev`` one.
+
+    Adds ``version_no`` (1 = oldest), and ``next_<c>`` or ``prev_<c>`` for
+    ``time_col`` and each column in ``carry``.  Numbers come from
+    ``with_group_row_number`` and the neighbour from a join whose keys
+    include the version number, so a key with very many versions is never
+    sorted or joined in one task.
     """
     numbered = with_group_row_number(versions, [key], [F.col(time_col).asc()], "version_no")
-    nxt = numbered.select(F.col(key).alias("_nk"), (F.col("version_no") - 1).alias("_nn"),
-                          F.col(time_col).alias(f"next_{time_col}"))
-    prv = numbered.select(F.col(key).alias("_pk"), (F.col("version_no") + 1).alias("_pn"),
-                          F.col(time_col).alias(f"prev_{time_col}"), *[F.col(c).alias(f"prev_{c}") for c in carry])
-    joined = (numbered
-              .join(nxt, (numbered[key] == nxt["_nk"]) & (numbered["version_no"] == nxt["_nn"]), "left")
-              .join(prv, (numbered[key] == prv["_pk"]) & (numbered["version_no"] == prv["_pn"]), "left"))
-    return joined.drop("_nk", "_nn", "_pk", "_pn")
+    step = {"next": -1, "prev": 1}[to]
+    neighbours = numbered.select(F.col(key).alias("_key"), (F.col("version_no") + step).alias("_no"),
+                                 *[F.col(c).alias(f"{to}_{c}") for c in (time_col, *carry)])
+    same = (numbered[key] == neighbours["_key"]) & (numbered["version_no"] == neighbours["_no"])
+    return numbered.join(neighbours, same, "left").drop("_key", "_no")

@@ -21,13 +21,15 @@ WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 VIOLATION_CONTACTS = 3
 
 
-def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "campaign_contacts")
+def _latest_contacts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of each contact's latest state; no others are read or shuffled."""
+    return latest_contact_states(
+        read_table(spark, data_dir, "campaign_contacts").select("contact_id", "recorded_at", *columns))
 
 
 def campaign_acceptance_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance rate of decided contacts per campaign and the customer's education."""
-    decided = latest_contact_states(_contacts(spark, data_dir)).where(F.col("accepted").isNotNull())
+    decided = _latest_contacts(spark, data_dir, "customer_id", "campaign", "accepted").where(F.col("accepted").isNotNull())
     profiles = current_profiles(read_table(spark, data_dir, "profiles"), ["education"]).select(
         "customer_id", education_label().alias("education"))
     joined = decided.join(profiles, "customer_id", "left")
@@ -38,7 +40,8 @@ def campaign_acceptance_by_education(spark: SparkSession, data_dir: str) -> Data
 
 def campaign_roi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts, outcomes, cost, revenue and return per campaign and channel."""
-    latest = latest_contact_states(_contacts(spark, data_dir)).withColumn("channel", clean_label("channel"))
+    latest = _latest_contacts(spark, data_dir, "campaign", "channel", "accepted", "cost", "revenue").withColumn(
+        "channel", clean_label("channel"))
     out = latest.groupBy("campaign", "channel").agg(
         F.count(F.lit(1)).alias("contacts"),
         F.count(F.when(F.col("accepted").isNull(), 1)).alias("pending"),
@@ -56,7 +59,7 @@ def contact_frequency_violations(spark: SparkSession, data_dir: str,
                                  window_micros: int = WEEK_MICROS,
                                  threshold: int = VIOLATION_CONTACTS) -> DataFrame:
     """Customers contacted ``threshold`` or more times within seven days, with their worst week."""
-    contacts = (_contacts(spark, data_dir)
+    contacts = (read_table(spark, data_dir, "campaign_contacts")
                 .groupBy("contact_id").agg(F.any_value("customer_id").alias("customer_id"),
                                            F.min("contacted_at").alias("contacted_at"))
                 .select("customer_id", "contact_id",
@@ -77,7 +80,7 @@ def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     web = visits.groupBy("customer_id").agg(
         F.count(F.when(F.col("purchased"), 1)).alias("web_orders"),
         F.coalesce(F.sum(F.when(F.col("purchased"), F.col("amount"))), F.lit(0.0)).alias("web_revenue"))
-    campaign = latest_contact_states(_contacts(spark, data_dir)).groupBy("customer_id").agg(
+    campaign = _latest_contacts(spark, data_dir, "customer_id", "revenue", "cost").groupBy("customer_id").agg(
         F.sum(F.coalesce("revenue", F.lit(0.0))).alias("campaign_revenue"),
         F.sum("cost").alias("campaign_cost"))
     out = web.join(campaign, "customer_id", "full_outer")

@@ -13,46 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custalyst.functions import (
-    comma_fields, java_double_or_zero, lenient_dmy_date, rate_report_line, safe_ratio, trimmed,
+from custalyst.functions import rate_report_line, safe_ratio
+from custalyst.operators.cleaning import (
+    coerce_numeric, drop_header_by_first_line, drop_unparseable_dates, enrollment_year, filter_flag_equals,
+    filter_min_fields, with_comma_fields,
 )
 from custalyst.operators.export_lines import (
     EDUCATION_FIELD, ENROLLED_FIELD, FIELDS, RATE_MIN_FIELDS, RESPONDER_FLAG, RESPONSE_FIELD,
-    WEB_PURCHASES_FIELD, WEB_VISITS_FIELD, f, field_count, tf,
+    WEB_PURCHASES_FIELD, WEB_VISITS_FIELD, f, tf,
 )
+from custalyst.operators.metrics import grouped_multi_sum
 from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir, shared_dir
 from custalyst.sinks import sink_ordered_text
 from custalyst.sources import read_table, scan_ordered_text_lines
 
 
-def first_line(lines: DataFrame) -> str | None:
-    """Text of the first line by (path, line_no).
+def responder_records(lines: DataFrame) -> DataFrame:
+    """``year, education, purchases, visits`` of every responder in header-free export lines."""
+    wide = filter_min_fields(with_comma_fields(lines.select("value"), name=FIELDS), RATE_MIN_FIELDS, FIELDS)
+    records = wide.select(
+        f(RESPONSE_FIELD).alias("response"), f(ENROLLED_FIELD).alias("enrolled"),
+        F.nullif(tf(EDUCATION_FIELD), F.lit("")).alias("education"),
+        f(WEB_PURCHASES_FIELD).alias("purchases"), f(WEB_VISITS_FIELD).alias("visits"))
+    responders = drop_unparseable_dates(filter_flag_equals(records, "response", RESPONDER_FLAG), "enrolled")
+    return enrollment_year(coerce_numeric(responders, ["purchases", "visits"]), "enrolled")
 
-    The position is found without reading any text; the text then comes
-    from a scan that skips all files and row groups without that position.
-    """
-    place = lines.agg(F.min(F.struct("path", "line_no")).alias("place")).first()["place"]
-    if place is None:
-        return None
-    at_place = F.col("path").eqNullSafe(place["path"]) & F.col("line_no").eqNullSafe(place["line_no"])
-    return lines.where(at_place).agg(F.min("value").alias("header")).first()["header"]
-
-
-def drop_header_copies(lines: DataFrame, header: str | None) -> DataFrame:
-    """Drop every line equal, byte for byte, to ``header``."""
-    return lines if header is None else lines.where(F.col("value") != F.lit(header))
-
-
-def responder_rates_by_year(lines: DataFrame) -> DataFrame:
-    """``year, purchases, visits, rate`` from header-free export lines."""
-    records = (lines.select(comma_fields("value").alias(FIELDS))
-               .where((field_count() >= RATE_MIN_FIELDS) & (tf(RESPONSE_FIELD) == RESPONDER_FLAG))
-               .select(F.year(lenient_dmy_date(f(ENROLLED_FIELD))).alias("year"),
-                       java_double_or_zero(f(WEB_PURCHASES_FIELD)).alias("purchases"),
-                       java_double_or_zero(f(WEB_VISITS_FIELD)).alias("visits"))
-               .where(F.col("year").isNotNull()))
-    sums = records.groupBy("year").agg(F.sum("purchases").alias("purchases"), F.sum("visits").alias("visits"))
+
+def responder_rates(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys``, purchases, visits and rate from header-free export lines."""
+    sums = grouped_multi_sum(responder_records(lines), keys, {c: F.col(c) for c in ("purchases", "visits")})
     return sums.withColumn("rate", safe_ratio("purchases", "visits"))
 
 
@@ -62,7 +52,7 @@ def conversion_report(spark: SparkSession, lines: DataFrame, out_path: str, repl
     ``replace=False`` makes the write fail when ``out_path`` exists.  Returns
     ``year int, rate double, report string``.
     """
-    rates = responder_rates_by_year(drop_header_copies(lines, first_line(lines)))
+    rates = responder_rates(drop_header_by_first_line(lines), ["year"])
     report = rates.select("year", "rate", rate_report_line("year", "rate").alias("report"))
     # One row per year: materialize once, then write and return the same rows.
     shared_dir(spark)
@@ -94,18 +84,8 @@ def conversion_by_year_and_education_from_lines(spark: SparkSession, data_dir: s
     drive the yearly rate.
     """
     lines = read_table(spark, data_dir, "profile_lines").select("path", "line_no", "value")
-    kept = drop_header_copies(lines, first_line(lines))
-    edu = trimmed(f(EDUCATION_FIELD))
-    records = (kept.select(comma_fields("value").alias(FIELDS))
-               .where((field_count() >= RATE_MIN_FIELDS) & (tf(RESPONSE_FIELD) == RESPONDER_FLAG))
-               .select(F.year(lenient_dmy_date(f(ENROLLED_FIELD))).alias("year"),
-                       F.when(edu != "", edu).alias("education"),
-                       java_double_or_zero(f(WEB_PURCHASES_FIELD)).alias("purchases"),
-                       java_double_or_zero(f(WEB_VISITS_FIELD)).alias("visits"))
-               .where(F.col("year").isNotNull()))
-    sums = records.groupBy("year", "education").agg(
-        F.sum("purchases").alias("purchases"), F.sum("visits").alias("visits"))
-    return sums.withColumn("rate", safe_ratio("purchases", "visits"))
+    return responder_rates(drop_header_by_first_line(lines), ["year", "education"])
+
 
 # Check in DuckDB SQL over the same tables (see ``sql_snippets``).
 _RATE_ROWS = (

@@ -376,7 +376,7 @@ def spend_change_between_versions(spark: SparkSession, data_dir: str) -> DataFra
                 .dropDuplicates(["customer_id", "updated_at"])
                 .select("customer_id", F.col("updated_at").cast("timestamp").alias("updated_at"),
                         spend_total().alias("spend"), trimmed("education").alias("edu")))
-    linked = link_versions(versions, "customer_id", "updated_at", carry=("spend", "edu"))
+    linked = link_versions(versions, "customer_id", "updated_at", carry=("spend", "edu"), to="prev")
     return linked.where(F.col("prev_updated_at").isNotNull()).select(
         "customer_id", "updated_at", "prev_updated_at",
         (F.col("spend") - F.col("prev_spend")).alias("spend_delta"),

@@ -122,12 +122,15 @@ def merge_profile_history(spark: SparkSession, root: str, profiles: DataFrame) -
     """Add new profile versions to the history table and re-link validity intervals.
 
     Stored versions are never dropped; a version that gains a successor
-    gets its ``valid_to`` set.  Copies of a version collapse to one row.
+    gets its ``valid_to`` set.  Copies of a version collapse to one row, and
+    a delivery without new versions leaves the table as it is.
     """
     incoming = profiles.select(
         "customer_id", F.col("updated_at").cast("timestamp").alias("valid_from"), "education",
         spend_total().alias("spend_total"))
     current = read_current(spark, root)
+    if current is not None and incoming.join(current, ["customer_id", "valid_from"], "left_anti").isEmpty():
+        return current
     versions = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
     versions = versions.dropDuplicates(["customer_id", "valid_from"])
     linked = link_versions(versions, "customer_id", "valid_from")

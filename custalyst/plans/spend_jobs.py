@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from custalyst.functions import key_total_line
 from custalyst.operators.export_lines import spend_records
+from custalyst.operators.metrics import grouped_sum
 from custalyst.operators.ranking import top_k_distinct_values, with_global_position
 from custalyst.operators.totals_lines import valid_totals
 from custalyst.plans import sql_snippets as _q
@@ -29,8 +30,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def education_spend_totals(lines: DataFrame) -> DataFrame:
     """``education string, total double`` from export lines (column ``value``)."""
-    return (spend_records(lines.select("value"))
-            .groupBy("education").agg(F.sum("spend").alias("total")))
+    return grouped_sum(spend_records(lines.select("value")), "education", "spend")
 
 
 def read_stored_totals(spark: SparkSession, path: str, key: str = "education") -> DataFrame:

@@ -13,10 +13,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from custalyst.operators.cleaning import drop_header_by_first_line
 from custalyst.operators.ranking import top_k_distinct_values
 from custalyst.operators.totals_lines import rejected_totals, valid_totals
 from custalyst.plans.conversion_jobs import (
-    conversion_report, drop_header_copies, first_line, responder_rates_by_year, web_conversion_by_year_from_text,
+    conversion_report, responder_rates, web_conversion_by_year_from_text,
 )
 from custalyst.plans.spend_jobs import (
     education_spend_ranking_from_text, education_spend_totals, top_education_by_spend_from_text, top_groups_by_spend,
@@ -81,7 +82,7 @@ def test_line_case(spark, name, overrides, width, q1, q2):
         [("f.csv", 0, HEADER), ("f.csv", 1, case_line(overrides, width))], "path string, line_no long, value string")
     totals = [(r.education, r.total) for r in education_spend_totals(lines).collect()]
     assert totals == ([] if q1 is None else [q1])
-    rates = [(r.year, r.rate) for r in responder_rates_by_year(drop_header_copies(lines, first_line(lines))).collect()]
+    rates = [(r.year, r.rate) for r in responder_rates(drop_header_by_first_line(lines), ["year"]).collect()]
     assert rates == ([] if q2 is None else [q2])
 
 
