@@ -9,6 +9,8 @@ after a stop neither skips nor repeats a line.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,12 +22,7 @@ from custalyst.operators.ranking import top_k_distinct_values
 from custalyst.plans import sql_snippets as _q
 from custalyst.session import output_dir
 from custalyst.sinks.tables import commit_version, ensure_folder, read_current
-from custalyst.sources import read_table
-from custalyst.sources.replay import fresh_folder, land_slices, slice_bounds
-
-# Replays land the history in this many slices, the first half before the
-# first run of the stream and the rest before the restart.
-REPLAY_SLICES = 4
+from custalyst.sources import stream_table
 
 RECORD_SCHEMA = (
     "path string, line_no long, landed_at timestamp_ntz, customer_id long, education string, "
@@ -73,25 +70,16 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def _replay(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, run_stream) -> str:
-    """Land profile_lines in landed_at order in two phases, running the stream after each."""
-    base = fresh_folder(output_dir(spark, job, out_dir, data_dir), "run")
-    lines = read_table(spark, data_dir, "profile_lines")
-    landing = f"{base}/landing"
-    bounds = slice_bounds(lines, "landed_at", REPLAY_SLICES)
-    half = (len(bounds) + 1) // 2
-    land_slices(lines, landing, "landed_at", bounds, 0, half - 1)
-    run_stream(landing_stream(spark, landing, lines.schema), base)
-    land_slices(lines, landing, "landed_at", bounds, half)
-    run_stream(landing_stream(spark, landing, lines.schema), base)
-    return base
+def run_folder(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> str:
+    """A new folder for the tables and checkpoint of one backfill."""
+    return f"{output_dir(spark, job, out_dir, data_dir)}/run-{uuid.uuid4().hex[:12]}"
 
 
 def profile_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed record table built incrementally from the landed export lines."""
-    base = _replay(spark, data_dir, "profile_feed_ingest", out_dir,
-                   lambda stream, b: ingest_export_lines(stream, f"{b}/records", f"{b}/quarantine",
-                                                         f"{b}/checkpoint"))
+    base = run_folder(spark, data_dir, "profile_feed_ingest", out_dir)
+    ingest_export_lines(stream_table(spark, data_dir, "profile_lines"), f"{base}/records", f"{base}/quarantine",
+                        f"{base}/checkpoint")
     records = spark.read.schema(RECORD_SCHEMA).parquet(f"{base}/records")
     return records.select("path", "line_no", F.col("landed_at").cast("timestamp"), "customer_id", "education",
                           "spend_total", "web_purchases", "web_visits", "responded")
@@ -122,16 +110,16 @@ def publish_spend_totals(lines: DataFrame, totals_root: str, checkpoint: str,
 
 def streaming_spend_totals_by_education(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-education spend totals kept current as export files land."""
-    base = _replay(spark, data_dir, "streaming_spend_totals_by_education", out_dir,
-                   lambda stream, b: publish_spend_totals(stream, f"{b}/totals", f"{b}/checkpoint"))
+    base = run_folder(spark, data_dir, "streaming_spend_totals_by_education", out_dir)
+    publish_spend_totals(stream_table(spark, data_dir, "profile_lines"), f"{base}/totals", f"{base}/checkpoint")
     return read_current(spark, f"{base}/totals", "education string, total double, lines long").select("education", "total", "lines")
 
 
 def streaming_top_education_by_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current top three education levels by spend, republished after each batch."""
-    base = _replay(spark, data_dir, "streaming_top_education_by_spend", out_dir,
-                   lambda stream, b: publish_spend_totals(stream, f"{b}/totals", f"{b}/checkpoint",
-                                                          top_root=f"{b}/top"))
+    base = run_folder(spark, data_dir, "streaming_top_education_by_spend", out_dir)
+    publish_spend_totals(stream_table(spark, data_dir, "profile_lines"), f"{base}/totals", f"{base}/checkpoint",
+                         top_root=f"{base}/top")
     return read_current(spark, f"{base}/top", "education string, total double").select("education", "total")
 
 

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custalyst.functions import safe_ratio
+from custalyst.operators.versions import latest_per_key
 from custalyst.operators.visits import clean_device
 from custalyst.plans import sql_snippets as _q
-from custalyst.session import output_dir, shared_dir
-from custalyst.sinks.tables import append_delta, commit_version, read_current, read_log
-from custalyst.sources import read_table
-from custalyst.sources.replay import fresh_folder, land_slices, slice_bounds
-from custalyst.streaming.export_feed import REPLAY_SLICES, _run, landing_stream
+from custalyst.sinks.tables import commit_version, ensure_folder, read_current
+from custalyst.sources import stream_table
+from custalyst.streaming.export_feed import _run, run_folder
 
 # Copies of a visit arrive together; this bounds how long a visit id is remembered.
 DEDUP_DELAY = "1 hour"
@@ -30,6 +29,8 @@ HOUR_MICROS = 3600 * 1_000_000
 # the hour itself and a margin for clock skew, so no counted visit is ever
 # behind the watermark when it arrives.
 WINDOW_STATE_DELAY = "4 hours"
+WINDOW_SCHEMA = ("branch string, window_start timestamp, deadline timestamp, visits long, purchases long, "
+                 "last_arrival timestamp, batch_id long")
 
 
 def distinct_visit_stream(visits: DataFrame) -> DataFrame:
@@ -79,113 +80,72 @@ def hourly_conversion_stream(visits: DataFrame) -> DataFrame:
 
 
 def late_visit_stream(visits: DataFrame) -> DataFrame:
-    """Visits that arrived after their window's deadline, counted per branch and hour."""
+    """Visits that arrived after their window's deadline, each once."""
     flagged = _with_deadline(visits)
     deduped = flagged.withWatermark("ingested_at", DEDUP_DELAY).dropDuplicates(["visit_id", "ingested_at"])
-    late = deduped.where(F.col("ingested_at") > F.col("deadline"))
-    return late.groupBy("branch", "window_start").agg(F.count(F.lit(1)).alias("late_dropped"))
+    return deduped.where(F.col("ingested_at") > F.col("deadline")).select("branch", "window_start")
 
 
-def upsert_batch(root: str, keys: list[str]):
-    """A ``foreachBatch`` writer that upserts each micro-batch into a versioned table by ``keys``.
+def publish_hourly_conversion(visits: DataFrame, windows_root: str, late_root: str, checkpoint: str) -> None:
+    """Run the two visit streams: windows with counted visits, and late visits per window.
 
-    Rows of the batch replace stored rows with the same keys; replaying a
-    batch gives the same table, so the writer is idempotent.
+    Each micro-batch writes only the windows it changed and the late visits
+    it saw, into a folder of its own that a repeated batch replaces.
+    :func:`hourly_windows` and :func:`late_counts` put the batches together.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_current(spark, root)
-        merged = batch if current is None else (
-            current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-        commit_version(spark, root, merged)
+    def write_windows(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{windows_root}/batch_id={batch_id}")
 
-    return write_batch
+    def write_late(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("branch", "window_start").agg(F.count(F.lit(1)).alias("late_dropped"))
+        counts.write.mode("overwrite").parquet(f"{late_root}/batch_id={batch_id}")
 
+    for root in (windows_root, late_root):
+        ensure_folder(visits.sparkSession, root)
+    _run(hourly_conversion_stream(visits).writeStream.outputMode("update").foreachBatch(write_windows),
+         f"{checkpoint}/windows")
+    _run(late_visit_stream(visits).writeStream.foreachBatch(write_late), f"{checkpoint}/late")
 
-def upsert_and_close_windows(live_root: str, closed_root: str):
-    """``foreachBatch`` writer: upsert changed windows, then log each window once it is closed.
 
-    Visits arrive in ``ingested_at`` order, so once any counted visit has
-    arrived after a window's deadline no further visit can count for that
-    window: it is closed.  Closed windows not yet in the append-only closed
-    log are appended to it, so every window is emitted there exactly once,
-    also when a batch is replayed after a failure.
-    """
-    keys = ["branch", "window_start"]
-    upsert = upsert_batch(live_root, keys)
+def hourly_windows(spark: SparkSession, windows_root: str) -> DataFrame:
+    """The newest counts of every window, and whether it is ``closed``.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        upsert(batch, batch_id)
-        live = read_current(spark, live_root)
-        newest = live.agg(F.max("last_arrival").alias("t")).first()["t"]
-        if newest is None:
-            return
-        closed = live.where(F.col("deadline") < F.lit(newest))
-        logged = read_log(spark, closed_root)
-        fresh = closed if logged is None else closed.join(logged.select(*keys), keys, "left_anti")
-        shared_dir(spark)
-        fresh = fresh.checkpoint(eager=True)
-        if not fresh.isEmpty():
-            append_delta(spark, closed_root, fresh)
-
-    return write_batch
-
-
-def publish_hourly_conversion(visits: DataFrame, windows_root: str, late_root: str, checkpoint: str,
-                              closed_root: str | None = None) -> None:
-    """Run the two visit streams: counted windows (live table plus closed log) and late counts.
-
-    The window state is dropped once the watermark passes the deadline;
-    late visits keep counting into the separate late table.
+    Visits arrive in ``ingested_at`` order, so once a visit has arrived after
+    a window's deadline no further one can count for it.
     """
-    keys = ["branch", "window_start"]
-    writer = (upsert_and_close_windows(windows_root, closed_root) if closed_root
-              else upsert_batch(windows_root, keys))
-    _run(hourly_conversion_stream(visits).writeStream.outputMode("update").foreachBatch(writer),
-         f"{checkpoint}/windows")
-    _run(late_visit_stream(visits).writeStream.outputMode("update")
-         .foreachBatch(upsert_batch(late_root, keys)), f"{checkpoint}/late")
+    written = spark.read.schema(WINDOW_SCHEMA).parquet(windows_root)
+    newest = written.agg(F.max("last_arrival")).scalar()
+    return (latest_per_key(written, ["branch", "window_start"], "batch_id").drop("batch_id")
+            .withColumn("closed", F.col("deadline") < newest))
+
+
+def late_counts(spark: SparkSession, late_root: str) -> DataFrame:
+    """Late visits per branch and window, over all batches."""
+    written = spark.read.schema("branch string, window_start timestamp, late_dropped long").parquet(late_root)
+    return written.groupBy("branch", "window_start").agg(F.sum("late_dropped").alias("late_dropped"))
 
 
 def windowed_web_conversion_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly web conversion per branch by event time, dropping visits that arrive too late.
 
-    Returns the live window table (all windows seen, final once the input
-    is exhausted) with the late counts; the closed log under the run
-    folder holds each window once, from the batch in which it closed.
+    Returns all windows with a counted visit, final once the input is
+    exhausted, with the number of their late visits.
     """
-    base = _replay_visits(spark, data_dir, "windowed_web_conversion_stream", out_dir,
-                          lambda stream, b: publish_hourly_conversion(stream, f"{b}/windows", f"{b}/late",
-                                                                      f"{b}/checkpoint", f"{b}/closed"))
-    windows = read_current(spark, f"{base}/windows")
-    late = read_current(spark, f"{base}/late")
-    out = windows if late is None else windows.join(late, ["branch", "window_start"], "left")
-    if late is None:
-        out = out.withColumn("late_dropped", F.lit(0).cast("long"))
-    return out.select("branch", "window_start", "visits", "purchases",
-                      safe_ratio("purchases", "visits").alias("conversion"),
-                      F.coalesce("late_dropped", F.lit(0)).cast("long").alias("late_dropped"))
-
-
-def _replay_visits(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, run_stream) -> str:
-    base = fresh_folder(output_dir(spark, job, out_dir, data_dir), "run")
-    visits = read_table(spark, data_dir, "site_visits")
-    landing = f"{base}/landing"
-    bounds = slice_bounds(visits, "ingested_at", REPLAY_SLICES)
-    half = (len(bounds) + 1) // 2
-    land_slices(visits, landing, "ingested_at", bounds, 0, half - 1)
-    run_stream(landing_stream(spark, landing, visits.schema), base)
-    land_slices(visits, landing, "ingested_at", bounds, half)
-    run_stream(landing_stream(spark, landing, visits.schema), base)
-    return base
+    base = run_folder(spark, data_dir, "windowed_web_conversion_stream", out_dir)
+    publish_hourly_conversion(stream_table(spark, data_dir, "site_visits"), f"{base}/windows", f"{base}/late",
+                              f"{base}/checkpoint")
+    windows, late = hourly_windows(spark, f"{base}/windows"), late_counts(spark, f"{base}/late")
+    same = windows["branch"].eqNullSafe(late["branch"]) & windows["window_start"].eqNullSafe(late["window_start"])
+    return windows.join(late, same, "left").select(
+        windows["branch"], windows["window_start"], "visits", "purchases",
+        safe_ratio("purchases", "visits").alias("conversion"), F.coalesce("late_dropped", F.lit(0)).alias("late_dropped"))
 
 
 def device_visit_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Visit, purchase and revenue counts per device type, kept current as visits stream in."""
-    base = _replay_visits(spark, data_dir, "device_visit_counts_stream", out_dir,
-                          lambda stream, b: publish_device_counts(stream, f"{b}/devices", f"{b}/checkpoint"))
-    return read_current(spark, f"{base}/devices").select("device", "visits", "purchases", "revenue")
+    base = run_folder(spark, data_dir, "device_visit_counts_stream", out_dir)
+    publish_device_counts(stream_table(spark, data_dir, "site_visits"), f"{base}/devices", f"{base}/checkpoint")
+    return read_current(spark, f"{base}/devices", "device string, visits long, purchases long, revenue double").select("device", "visits", "purchases", "revenue")
 
 
 # Checks in DuckDB SQL over the same tables (final results equal the batch answers).

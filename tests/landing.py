@@ -1,16 +1,7 @@
-"""Replay a stored table as a sequence of landed files, for stream backfills.
-
-A stream job normally reads files as they land.  To rebuild its result
-from history (or to test a restart), the history table is landed again
-in slices ordered by its arrival-time column: each slice is one write, so
-the file source sees the slices in order, and a caller can land some
-slices, run the stream, land the rest and run it again.
-"""
+"""Lands a table in slices ordered by arrival, so that a test can stop a stream in between."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +35,3 @@ def land_slices(df: DataFrame, folder: str, time_col: str, bounds: list[int],
         df.where(cond).write.mode("append").parquet(folder)
         landed += 1
     return landed
-
-
-def fresh_folder(base: str, name: str) -> str:
-    """A new, unused folder name under ``base`` for one replay run."""
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

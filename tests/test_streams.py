@@ -7,10 +7,10 @@ import os
 import pytest
 
 from conftest import data_root
-from custalyst.sources import read_table
-from custalyst.sources.replay import land_slices, slice_bounds
+from custalyst.sources import read_table, stream_table
 from custalyst.streaming import export_feed as ef
 from custalyst.streaming import visit_streams as vs
+from landing import land_slices, slice_bounds
 from oracle import assert_same_rows
 
 CASES = [
@@ -72,20 +72,23 @@ def test_empty_export_gives_an_empty_result(spark, scratch, sf0001, job):
     assert job(spark, f"{scratch}/data", out_dir=f"{scratch}/out").count() == 0
 
 
-def test_closed_windows_are_logged_once_and_final(spark, scratch, sf001):
-    from custalyst.sinks.tables import read_current, read_log
+def test_closed_windows_are_final(spark, scratch, sf001):
     visits = read_table(spark, sf001, "site_visits")
     bounds = slice_bounds(visits, "ingested_at", 4)
-    landing = f"{scratch}/landing"
+    landing, closed = f"{scratch}/landing", []
     for first, last in ((0, 1), (2, 3)):
         land_slices(visits, landing, "ingested_at", bounds, first, last)
-        vs.publish_hourly_conversion(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/live",
-                                     f"{scratch}/late", f"{scratch}/checkpoint", f"{scratch}/closed")
-    closed = read_log(spark, f"{scratch}/closed")
-    live = read_current(spark, f"{scratch}/live")
-    keys = ["branch", "window_start"]
-    assert closed.count() == closed.select(*keys).distinct().count() > 0
-    # A closed window never changed afterwards: its logged counts equal the final ones.
-    joined = closed.alias("c").join(live.alias("l"), keys)
-    assert joined.where("c.visits <> l.visits OR c.purchases <> l.purchases").count() == 0
-    assert joined.count() == closed.count()
+        vs.publish_hourly_conversion(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/windows",
+                                     f"{scratch}/late", f"{scratch}/checkpoint")
+        windows = vs.hourly_windows(spark, f"{scratch}/windows")
+        assert windows.count() == windows.select("branch", "window_start").distinct().count()
+        closed.append({tuple(r) for r in windows.where("closed").drop("closed").collect()})
+    # A window that was closed at the stop has the same counts at the end.
+    assert closed[0] and closed[0] < closed[1]
+    # Stopping in between gives the result of one run over everything.
+    vs.publish_hourly_conversion(stream_table(spark, sf001, "site_visits"), f"{scratch}/whole", f"{scratch}/whole_late",
+                                 f"{scratch}/whole_checkpoint")
+    for read, name in ((vs.hourly_windows, "windows"), (vs.late_counts, "late")):
+        other = "whole" if name == "windows" else "whole_late"
+        assert sorted(map(str, read(spark, f"{scratch}/{name}").collect())) == \
+            sorted(map(str, read(spark, f"{scratch}/{other}").collect()))
