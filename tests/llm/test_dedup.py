@@ -93,3 +93,25 @@ def test_shared_passages_are_cut_from_later_documents(spark, odd_docs, no_docs):
     assert all(text.split() == f"{prose(20 + i, 90)} {prose(40 + i, 70)}".split() for i, text in left.items() if i)
     assert passage_dedup.without_repeated_passages(odd_docs).count() == odd_docs.count()
     assert passage_dedup.repeated_passages(no_docs).count() == 0
+
+
+def test_copies_are_found_behind_earlier_variants_and_common_lines(spark):
+    texts = []
+    for k in range(30):
+        passage = prose(1000 + k, 60).split()
+        for j in range(3):
+            # Two or three changed words leave a similarity below the limit.
+            changed = ["changed" if i in (9 + 5 * j, 28 + 3 * j, 47) else w for i, w in enumerate(passage)]
+            texts.append(changed)
+        texts += [passage[i:i + 12] for i in range(0, 60, 12)] if k % 2 else []
+        texts += [passage, passage]
+    texts = [f"{prose(3000 + i, 40)} {' '.join(words)} {prose(6000 + i, 40)}".split() for i, words in enumerate(texts)]
+    first, want = {}, set()
+    for i, words in enumerate(texts):
+        for a in range(len(words) - 49):
+            if first.setdefault(tuple(words[a:a + 50]), i) != i:
+                want.add((i, a))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).collect()
+    covered = {(r.doc_id, a) for r in found for a in range(r.first_word, r.first_word + r.n_words - 49)}
+    assert len(want) >= 30 * 11 and want <= covered
