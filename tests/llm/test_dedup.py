@@ -115,3 +115,14 @@ def test_copies_are_found_behind_earlier_variants_and_common_lines(spark):
     found = passage_dedup.repeated_passages(docs).collect()
     covered = {(r.doc_id, a) for r in found for a in range(r.first_word, r.first_word + r.n_words - 49)}
     assert len(want) >= 30 * 11 and want <= covered
+
+
+def test_one_changed_word_leaves_a_passage_of_the_least_length_whole():
+    for n, places in ((50, [25]), (53, [26]), (100, [20, 27]), (100, [33, 66])):
+        words = prose(70, n).split()
+        changed = ["changed" if i in places else w for i, w in enumerate(words)]
+        own, other = (
+            (passage_dedup.shingle_hashes(" ".join([prose(71 + k, 30), *part, prose(73 + k, 30)])) & np.uint64(0x7FFFFFFF)).astype(np.int32)
+            for k, part in enumerate((words, changed)))
+        (first, last, similarity), = passage_dedup.shared_stretches(own, other)
+        assert (first, last - first + passage_dedup.SHINGLE_WORDS) == (30, n) and similarity >= 0.8
