@@ -115,3 +115,11 @@ def test_quality_model_is_a_distribution_and_tells_junk(spark, odd_docs, no_docs
     assert len(kept & set(range(200))) >= 198 and not any(i >= 1000 for i in kept)
     assert quality_model.quality_by_perplexity(odd_docs, trusted).count() == odd_docs.count()
     assert quality_model.quality_by_perplexity(no_docs, trusted).count() == 0
+
+
+def test_few_or_copied_trusted_texts_do_not_set_a_threshold(spark):
+    rows = [(i, prose(i, 80), "en") for i in range(200)]
+    rows += [(1000 + i, prose(500, 80), "es") for i in range(60)] + [(2000 + i, prose(600 + i, 80), "es") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = quality_model.quality_by_perplexity(docs, docs.where("doc_id < 1060").select("doc_id")).collect()
+    assert all(r.kept for r in judged if r.lang == "es")
