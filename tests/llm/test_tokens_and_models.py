@@ -123,3 +123,14 @@ def test_few_or_copied_trusted_texts_do_not_set_a_threshold(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     judged = quality_model.quality_by_perplexity(docs, docs.where("doc_id < 1060").select("doc_id")).collect()
     assert all(r.kept for r in judged if r.lang == "es")
+
+
+def test_rows_without_or_with_repeated_ids_get_their_own_verdict(spark):
+    good = [(i, prose(i, 80), "en") for i in range(200)]
+    # Deliberately corrupted text, made up for the test.
+    junk = prose(300, 80).replace(" ", "%%$ ").upper()
+    rows = [(None, prose(301, 80), "en"), (None, junk, "en"), (7, junk, "en"), (None, None, "en"), (8, None, None)]
+    docs = spark.createDataFrame(good + rows, "doc_id long, text string, lang string")
+    kept = quality_model.good_documents(docs, docs.where("doc_id >= 10 AND doc_id < 150").select("doc_id"))
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(good + rows[:1])
