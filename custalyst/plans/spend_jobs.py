@@ -133,42 +133,32 @@ def branch_spend_totals_from_lines(spark: SparkSession, data_dir: str) -> DataFr
 
 def sampled_spend_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                            seed: int | None = None) -> DataFrame:
-    """Estimate total spend per education from a Bernoulli sample of lines.
+    """Estimate total spend per education from a Bernoulli sample of lines, with its standard error.
 
     Each line is kept independently with probability ``fraction`` before any
-    parsing, so the job reads every line but parses only the sample.
-    ``est_total`` is the sampled sum scaled by ``1 / fraction``.
-    """
-    lines = read_table(spark, data_dir, "profile_lines").select("value")
-    sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return (spend_records(sample)
-            .groupBy("education")
-            .agg((F.sum("spend") / F.lit(fraction)).alias("est_total"),
-                 F.count(F.lit(1)).alias("sampled_lines")))
-
-
-
-def sampled_spend_estimate_with_error(spark: SparkSession, data_dir: str, fraction: float = 0.01,
-                                      seed: int | None = None) -> DataFrame:
-    """``sampled_spend_estimate`` with error bars per education.
-
-    For a Bernoulli sample with probability ``p`` the estimate ``sum(y) / p``
-    is unbiased, and ``sum(y^2) (1 - p) / p^2`` over the kept lines is an
-    unbiased estimate of its variance; ``std_error`` is its square root and
-    ``ci_low`` / ``ci_high`` the normal 95% interval.
+    parsing, so the job reads every line but parses only the sample.  For
+    ``p = fraction`` the estimate ``sum(y) / p`` is unbiased, and
+    ``sum(y^2) (1 - p) / p^2`` over the kept lines is an unbiased estimate of
+    its variance; ``std_error`` is its square root.
     """
     lines = read_table(spark, data_dir, "profile_lines").select("value")
     sample = lines.sample(withReplacement=False, fraction=fraction, seed=seed)
     p = float(fraction)
-    out = (spend_records(sample).groupBy("education").agg(
+    return (spend_records(sample).groupBy("education").agg(
         (F.sum("spend") / F.lit(p)).alias("est_total"),
         F.count(F.lit(1)).alias("sampled_lines"),
         F.sqrt(F.sum(F.col("spend") * F.col("spend")) * F.lit((1 - p) / (p * p))).alias("std_error")))
-    return out.withColumns({
+
+
+def sampled_spend_estimate_with_error(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+                                      seed: int | None = None) -> DataFrame:
+    """``sampled_spend_estimate`` with the normal 95% interval, ``ci_low`` to ``ci_high``."""
+    return sampled_spend_estimate(spark, data_dir, fraction, seed).withColumns({
         "ci_low": F.col("est_total") - F.lit(1.96) * F.col("std_error"),
         "ci_high": F.col("est_total") + F.lit(1.96) * F.col("std_error"),
     })
 
+
 __all__ = [
     "branch_spend_totals", "branch_spend_totals_from_lines",
     "education_spend_ranking", "education_spend_ranking_from_text", "education_spend_totals", "read_stored_totals", "sampled_spend_estimate",

@@ -1,9 +1,9 @@
 """Stream jobs over the web visit log.
 
-Visits arrive in ``ingested_at`` order; a redelivered visit is an
-identical row (same ``visit_id`` and ``ingested_at``).  Duplicates are
-dropped with a watermark on ``ingested_at`` and a key that includes it,
-so the dedup state only spans the lateness allowance.
+A redelivered visit is an identical row.  The device counts accept files in
+any order, however late, so they remember the id of every visit.  The hourly
+conversion reads visits in ``ingested_at`` order and forgets them with their
+window.
 """
 
 from __future__ import annotations
@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custalyst.functions import safe_ratio
-from custalyst.operators.versions import latest_per_key
 from custalyst.operators.visits import clean_device
 from custalyst.plans import sql_snippets as _q
 from custalyst.sinks.tables import commit_version, ensure_folder, read_current
-from custalyst.sources import stream_table
+from custalyst.sources import read_table, stream_table
 from custalyst.streaming.export_feed import _run, run_folder
 
-# Copies of a visit arrive together; this bounds how long a visit id is remembered.
+# Copies of a late visit arrive together; this bounds how long its id is remembered.
 DEDUP_DELAY = "1 hour"
 WINDOW = "1 hour"
 # A visit counts for its hour only if it arrives at most this long after the hour ends.
@@ -29,19 +28,16 @@ HOUR_MICROS = 3600 * 1_000_000
 # the hour itself and a margin for clock skew, so no counted visit is ever
 # behind the watermark when it arrives.
 WINDOW_STATE_DELAY = "4 hours"
-WINDOW_SCHEMA = ("branch string, window_start timestamp, deadline timestamp, visits long, purchases long, "
-                 "last_arrival timestamp, batch_id long")
-
-
-def distinct_visit_stream(visits: DataFrame) -> DataFrame:
-    """Drop redelivered copies of visits with state bounded by ``DEDUP_DELAY``."""
-    return (visits.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
-            .withWatermark("ingested_at", DEDUP_DELAY)
-            .dropDuplicates(["visit_id", "ingested_at"]))
+WINDOW_SCHEMA = ("branch string, window_start timestamp, deadline timestamp, visits long, purchases long")
 
 
 def device_counts_stream(visits: DataFrame) -> DataFrame:
-    return distinct_visit_stream(visits).groupBy(clean_device().alias("device")).agg(
+    """Counts per device over different visits.
+
+    Without a watermark no visit is too late; the state keeps one id per
+    visit, on disk with the state store that ``build_session`` sets.
+    """
+    return visits.dropDuplicates(["visit_id"]).groupBy(clean_device().alias("device")).agg(
         F.count(F.lit(1)).alias("visits"),
         F.count(F.when(F.col("purchased"), 1)).alias("purchases"),
         F.coalesce(F.sum(F.when(F.col("purchased"), F.col("amount"))), F.lit(0.0)).alias("revenue"))
@@ -75,8 +71,7 @@ def hourly_conversion_stream(visits: DataFrame) -> DataFrame:
     return (counted.withWatermark("deadline", WINDOW_STATE_DELAY)
             .dropDuplicates(["visit_id", "deadline"])
             .groupBy("branch", "window_start", "deadline")
-            .agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("purchased"), 1)).alias("purchases"),
-                 F.max("ingested_at").alias("last_arrival")))
+            .agg(F.count(F.lit(1)).alias("visits"), F.count(F.when(F.col("purchased"), 1)).alias("purchases")))
 
 
 def late_visit_stream(visits: DataFrame) -> DataFrame:
@@ -87,11 +82,11 @@ def late_visit_stream(visits: DataFrame) -> DataFrame:
 
 
 def publish_hourly_conversion(visits: DataFrame, windows_root: str, late_root: str, checkpoint: str) -> None:
-    """Run the two visit streams: windows with counted visits, and late visits per window.
+    """Run the two visit streams: closed windows with their counted visits, and late visits per window.
 
-    Each micro-batch writes only the windows it changed and the late visits
-    it saw, into a folder of its own that a repeated batch replaces.
-    :func:`hourly_windows` and :func:`late_counts` put the batches together.
+    A window is written once, when no further visit can count for it.  Each
+    micro-batch writes into a folder of its own that a repeated batch
+    replaces.
     """
     def write_windows(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{windows_root}/batch_id={batch_id}")
@@ -102,21 +97,25 @@ def publish_hourly_conversion(visits: DataFrame, windows_root: str, late_root: s
 
     for root in (windows_root, late_root):
         ensure_folder(visits.sparkSession, root)
-    _run(hourly_conversion_stream(visits).writeStream.outputMode("update").foreachBatch(write_windows),
+    _run(hourly_conversion_stream(visits).writeStream.outputMode("append").foreachBatch(write_windows),
          f"{checkpoint}/windows")
     _run(late_visit_stream(visits).writeStream.foreachBatch(write_late), f"{checkpoint}/late")
 
 
-def hourly_windows(spark: SparkSession, windows_root: str) -> DataFrame:
-    """The newest counts of every window, and whether it is ``closed``.
+def closed_windows(spark: SparkSession, windows_root: str) -> DataFrame:
+    """The windows written so far."""
+    return spark.read.schema(WINDOW_SCHEMA).parquet(windows_root).drop("batch_id")
+
+
+def last_windows(visits: DataFrame, closed: DataFrame) -> DataFrame:
+    """The windows still open when the input has ended, from the visits of the last hours.
 
-    Visits arrive in ``ingested_at`` order, so once a visit has arrived after
-    a window's deadline no further one can count for it.
+    Windows close in the order of their deadlines, so these are the ones
+    after the newest in ``closed``.
     """
-    written = spark.read.schema(WINDOW_SCHEMA).parquet(windows_root)
-    newest = written.agg(F.max("last_arrival")).scalar()
-    return (latest_per_key(written, ["branch", "window_start"], "batch_id").drop("batch_id")
-            .withColumn("closed", F.col("deadline") < newest))
+    newest = closed.agg(F.max("window_start")).first()[0]
+    recent = visits if newest is None else visits.where(F.col("started_at") >= F.lit(newest) + F.expr("INTERVAL 1 HOUR"))
+    return hourly_conversion_stream(recent)
 
 
 def late_counts(spark: SparkSession, late_root: str) -> DataFrame:
@@ -128,13 +127,16 @@ def late_counts(spark: SparkSession, late_root: str) -> DataFrame:
 def windowed_web_conversion_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly web conversion per branch by event time, dropping visits that arrive too late.
 
-    Returns all windows with a counted visit, final once the input is
-    exhausted, with the number of their late visits.
+    The input ends with the table, so the windows that are open then are
+    final too and are written to a folder of their own.
     """
     base = run_folder(spark, data_dir, "windowed_web_conversion_stream", out_dir)
     publish_hourly_conversion(stream_table(spark, data_dir, "site_visits"), f"{base}/windows", f"{base}/late",
                               f"{base}/checkpoint")
-    windows, late = hourly_windows(spark, f"{base}/windows"), late_counts(spark, f"{base}/late")
+    closed = closed_windows(spark, f"{base}/windows")
+    last_windows(read_table(spark, data_dir, "site_visits"), closed).write.mode("overwrite").parquet(f"{base}/last_windows")
+    windows = closed.unionByName(closed_windows(spark, f"{base}/last_windows"))
+    late = late_counts(spark, f"{base}/late")
     same = windows["branch"].eqNullSafe(late["branch"]) & windows["window_start"].eqNullSafe(late["window_start"])
     return windows.join(late, same, "left").select(
         windows["branch"], windows["window_start"], "visits", "purchases",

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from conftest import data_root
+from custalyst.sinks.tables import read_current
 from custalyst.sources import read_table, stream_table
 from custalyst.streaming import export_feed as ef
 from custalyst.streaming import visit_streams as vs
@@ -72,23 +73,36 @@ def test_empty_export_gives_an_empty_result(spark, scratch, sf0001, job):
     assert job(spark, f"{scratch}/data", out_dir=f"{scratch}/out").count() == 0
 
 
-def test_closed_windows_are_final(spark, scratch, sf001):
+def test_windows_are_written_once_when_they_close(spark, scratch, sf001):
     visits = read_table(spark, sf001, "site_visits")
     bounds = slice_bounds(visits, "ingested_at", 4)
-    landing, closed = f"{scratch}/landing", []
+    landing, written = f"{scratch}/landing", []
     for first, last in ((0, 1), (2, 3)):
         land_slices(visits, landing, "ingested_at", bounds, first, last)
         vs.publish_hourly_conversion(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/windows",
                                      f"{scratch}/late", f"{scratch}/checkpoint")
-        windows = vs.hourly_windows(spark, f"{scratch}/windows")
-        assert windows.count() == windows.select("branch", "window_start").distinct().count()
-        closed.append({tuple(r) for r in windows.where("closed").drop("closed").collect()})
-    # A window that was closed at the stop has the same counts at the end.
-    assert closed[0] and closed[0] < closed[1]
-    # Stopping in between gives the result of one run over everything.
+        written.append(vs.closed_windows(spark, f"{scratch}/windows").collect())
+    # Later batches add windows and never write one again.
+    assert written[0] and len({(r.branch, r.window_start) for r in written[1]}) == len(written[1])
+    assert set(written[0]) < set(written[1])
+    # Stopping in between gives the result of one run over everything, and the last windows follow at the end.
     vs.publish_hourly_conversion(stream_table(spark, sf001, "site_visits"), f"{scratch}/whole", f"{scratch}/whole_late",
                                  f"{scratch}/whole_checkpoint")
-    for read, name in ((vs.hourly_windows, "windows"), (vs.late_counts, "late")):
-        other = "whole" if name == "windows" else "whole_late"
-        assert sorted(map(str, read(spark, f"{scratch}/{name}").collect())) == \
-            sorted(map(str, read(spark, f"{scratch}/{other}").collect()))
+    assert set(vs.closed_windows(spark, f"{scratch}/whole").collect()) == set(written[1])
+    assert sorted(vs.late_counts(spark, f"{scratch}/late").collect()) == sorted(vs.late_counts(spark, f"{scratch}/whole_late").collect())
+    last = vs.last_windows(visits, vs.closed_windows(spark, f"{scratch}/windows")).collect()
+    assert last and min(r.window_start for r in last) > max(r.window_start for r in written[1])
+
+
+def test_device_counts_do_not_depend_on_the_order_of_files(spark, scratch, sf001):
+    visits = read_table(spark, sf001, "site_visits")
+    bounds = slice_bounds(visits, "ingested_at", 3)
+    landing = f"{scratch}/data/site_visits.parquet"
+    # The newest third lands first, and a part of it once more at the end.
+    for part in (2, 0, 1):
+        land_slices(visits, landing, "ingested_at", bounds, part, part)
+        vs.publish_device_counts(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/devices", f"{scratch}/checkpoint")
+    visits.where("visit_id % 3 = 0").write.mode("append").parquet(landing)
+    vs.publish_device_counts(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/devices", f"{scratch}/checkpoint")
+    assert_same_rows(read_current(spark, f"{scratch}/devices").select("device", "visits", "purchases", "revenue"), sf001,
+                     vs.DEVICE_VISIT_COUNTS_STREAM_SQL)
