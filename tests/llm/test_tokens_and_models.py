@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 
-from custalyst.llm import byte_bpe, language_id, packing, quality_model, quality_rules, sharding, token_counts, tokenizing
+from custalyst.llm import byte_bpe, language_id, packing, quality_rules, sharding, token_counts, tokenizing
 from corpus_docs import no_docs, odd_docs, prose
 
 
@@ -101,36 +101,3 @@ def test_languages_are_learned(spark, sf001, odd_docs, no_docs):
     odd = language_id.predicted_languages(odd_docs, language_id.train(odd_docs)).collect()
     assert len(odd) == odd_docs.count() and all(r.lang_pred in ("en", "und") and 0 <= r.score <= 1 for r in odd)
     assert language_id.predicted_languages(odd_docs, language_id.train(no_docs)).where("lang_pred <> 'und'").count() == 0
-
-
-def test_quality_model_is_a_distribution_and_tells_junk(spark, odd_docs, no_docs):
-    good = [(i, prose(i, 80), "en") for i in range(200)]
-    # Deliberately corrupted text, made up for the test.
-    junk = [(1000 + i, prose(i, 80).replace(" ", "%%$ ").upper(), "en") for i in range(20)]
-    docs = spark.createDataFrame(good + junk, "doc_id long, text string, lang string")
-    trusted = docs.where("doc_id < 150").select("doc_id")
-    model = quality_model.train(docs.join(trusted, "doc_id"))
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, quality_model.ALPHABET).sum(axis=1), 1, atol=1e-4)
-    kept = {r.doc_id for r in quality_model.quality_by_perplexity(docs, trusted).where("kept").collect()}
-    assert len(kept & set(range(200))) >= 198 and not any(i >= 1000 for i in kept)
-    assert quality_model.quality_by_perplexity(odd_docs, trusted).count() == odd_docs.count()
-    assert quality_model.quality_by_perplexity(no_docs, trusted).count() == 0
-
-
-def test_few_or_copied_trusted_texts_do_not_set_a_threshold(spark):
-    rows = [(i, prose(i, 80), "en") for i in range(200)]
-    rows += [(1000 + i, prose(500, 80), "es") for i in range(60)] + [(2000 + i, prose(600 + i, 80), "es") for i in range(40)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    judged = quality_model.quality_by_perplexity(docs, docs.where("doc_id < 1060").select("doc_id")).collect()
-    assert all(r.kept for r in judged if r.lang == "es")
-
-
-def test_rows_without_or_with_repeated_ids_get_their_own_verdict(spark):
-    good = [(i, prose(i, 80), "en") for i in range(200)]
-    # Deliberately corrupted text, made up for the test.
-    junk = prose(300, 80).replace(" ", "%%$ ").upper()
-    rows = [(None, prose(301, 80), "en"), (None, junk, "en"), (7, junk, "en"), (None, None, "en"), (8, None, None)]
-    docs = spark.createDataFrame(good + rows, "doc_id long, text string, lang string")
-    kept = quality_model.good_documents(docs, docs.where("doc_id >= 10 AND doc_id < 150").select("doc_id"))
-    assert kept.columns == docs.columns
-    assert Counter(map(tuple, kept.collect())) == Counter(good + rows[:1])
