@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids (first column) and texts (second column; missing: empty) in slices of a few megabytes of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids (first column) and texts (second column; missing: empty) in slices of about ``slice_bytes`` of text."""
     for batch in batches:
         if not len(batch):
             continue
@@ -21,7 +21,7 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, l
         first = 0
         while first < len(batch):
             before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            last = max(first + 1, int(np.searchsorted(ends, before + slice_bytes, side="right")))
             yield (batch.column(0).slice(first, last - first),
                    [t or "" for t in texts.slice(first, last - first).to_pylist()])
             first = last

@@ -9,7 +9,7 @@ character come from the decoded bytes.  Places where tokens of both sides end
 cut a text into groups.
 
 Neither tokenizer joins a word to the space after it, so different words are
-encoded once for each few megabytes of text and texts are put together from
+encoded once for each megabyte of text and texts are put together from
 their words.
 """
 
@@ -32,6 +32,9 @@ from .tokenizing import tokenizer_file
 
 WORD_SPACE = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 WORDS_AT_ONCE = 500
+# The libraries describe each token with several objects, so few lines are encoded at once.
+LINES_AT_ONCE = 16
+SLICE_BYTES = 1 << 20
 # A pair of ids is one number: the id of A times this, plus the id of B.
 PAIR_BASE = 1 << 20
 
@@ -87,16 +90,19 @@ class Aligner:
             bytes([int(pieces.id_to_piece(k)[1:-1], 16)]) if pieces.is_byte(k)
             else pieces.id_to_piece(k).replace("▁", " ").encode() for k in range(pieces.get_piece_size())])
 
-    def encoded(self, texts: list[str]) -> list[tuple[list[int], list, list[int], list] | None]:
-        """Ids and character spans of each text on both sides; None where a side does not give the text back."""
-        spaced = [" " + text for text in texts]
+    def encoded(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None]:
+        """Ids and ends in characters of each text on both sides; None where a side does not give the text back."""
         found = []
-        for text, a, b in zip(spaced, self.byte_level.encode_batch(spaced, add_special_tokens=False),
-                              self.pieces.encode(texts, return_type="offset_mapping", num_threads=1)):
-            ids_a, ids_b, raw = a.ids, b["ids"], text.encode()
-            same = (b"".join(map(self.a.entries.__getitem__, ids_a)) == raw
-                    and b"".join(map(self.b.entries.__getitem__, ids_b)) == raw)
-            found.append((ids_a, a.offsets, ids_b, b["offsets"]) if same else None)
+        for k in range(0, len(texts), LINES_AT_ONCE):
+            lines = texts[k:k + LINES_AT_ONCE]
+            spaced = [" " + text for text in lines]
+            for text, a, b in zip(spaced, self.byte_level.encode_batch(spaced, add_special_tokens=False),
+                                  self.pieces.encode(lines, return_type="offset_mapping", num_threads=1)):
+                ids_a, ids_b, raw = a.ids, b["ids"], text.encode()
+                same = (b"".join(map(self.a.entries.__getitem__, ids_a)) == raw
+                        and b"".join(map(self.b.entries.__getitem__, ids_b)) == raw)
+                found.append((np.array(ids_a, np.int32), np.array([end for _, end in a.offsets], np.int32),
+                              np.array(ids_b, np.int32), np.array([end for _, end in b["offsets"]], np.int32)) if same else None)
         return found
 
     def aligned_words(self, words: list[str]) -> "AlignedWords":
@@ -133,11 +139,10 @@ class AlignedWords:
         sizes = np.diff(byte_at[np.append(0, np.cumsum(chars))])
         word_ends = byte_at[np.cumsum(np.fromiter((len(words[k]) + 1 for k in order), np.int64, len(order)))]
 
-        def side(vocabulary: TokenSide, ids: list, spans: list, shift: int) -> tuple[np.ndarray, np.ndarray]:
+        def side(vocabulary: TokenSide, ids: list, ends: list, shift: int) -> tuple[np.ndarray, np.ndarray]:
             n_tokens = np.fromiter(map(len, ids), np.int64, len(ids))
-            total = int(n_tokens.sum())
-            tokens = np.fromiter((token for line in ids for token in line), np.int64, total)
-            ends = np.fromiter((end for line in spans for _, end in line), np.int64, total) + shift
+            tokens = np.concatenate([np.zeros(0, np.int64), *ids])
+            ends = np.concatenate([np.zeros(0, np.int64), *ends]) + shift
             return tokens, vocabulary.byte_ends(tokens, ends, n_tokens, chars, sizes, byte_at)
 
         a, ends_a = side(aligner.a, [line[0] for _, line in lines], [line[1] for _, line in lines], 0)
@@ -207,7 +212,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_json: str, piece_model: bytes,
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = None
-        for ids, texts in text_slices(batches):
+        for ids, texts in text_slices(batches, SLICE_BYTES):
             aligner = aligner or Aligner(tokenizer_json, piece_model)
             n = len(texts)
             number: dict[str, int] = defaultdict()
