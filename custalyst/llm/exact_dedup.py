@@ -85,17 +85,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns, whatever their names."""
     found = exact_duplicates(docs, id_col, text_col)
     dropped = stored(found.where(~F.col("kept")).select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"),
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_repeat")).distinct(), "exact-duplicates")
-    same = (F.col(id_col).eqNullSafe(F.col("_id"))
-            & (F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_sha")))
-    others = docs.join(copied_if_small(dropped), same, "left_anti")
+        "doc_id", "text_sha256", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("repeat")).distinct(), "exact-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                       F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("sha"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
+    others = rows.join(copied_if_small(dropped), same, "left_anti")
     # Rows that repeat both id and text cannot be told apart by a key: keep one of each.
-    repeats = docs.join(copied_if_small(dropped.where("_repeat")), same, "left_semi").dropDuplicates([id_col, text_col])
-    return others.unionByName(repeats)
+    repeats = rows.join(copied_if_small(dropped.where("repeat")), same, "left_semi").dropDuplicates(["id", "sha"])
+    return others.union(repeats).select("row.*")
 
 
 def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..sources import read_table
 from .components import connected_components
-from .storage import copied_if_small, stored
+from .storage import copied_if_small, numbered_rows, stored
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -227,11 +227,17 @@ def near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE, shingle_w
 
 
 def without_near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE, shingle_words: int = SHINGLE_WORDS,
-                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, the one of the smallest id, left of each group of near duplicates."""
-    found = near_duplicates(docs, max_distance, shingle_words, id_col, text_col)
-    dropped = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct(), "near-duplicates")
-    return docs.join(copied_if_small(dropped), id_col, "left_anti").select(docs.columns)
+                            text_col: str = "text") -> DataFrame:
+    """``docs`` with one row, the first, left of each group of near duplicates.
+
+    Every row is judged by its own text: ids can be missing or repeat, and
+    other columns can have any name.  All rows without words are near
+    duplicates of each other.  An empty table stays empty.
+    """
+    rows = numbered_rows(docs)
+    found = near_duplicates(rows.select("row_id", F.col("row")[text_col].alias("text")), max_distance, shingle_words, "row_id")
+    dropped = stored(found.where("doc_id <> component_id").select(F.col("doc_id").alias("row_id")), "near-duplicates")
+    return rows.join(copied_if_small(dropped), "row_id", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

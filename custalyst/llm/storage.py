@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import broadcast
 
 from ..session import shared_dir
@@ -27,6 +28,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """row_id and row: the rows of ``docs`` with a number each, growing in the order in which they are read.
+
+    The numbers are stored with the rows, so they stay the same however often
+    and wherever the result is read.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "rows")
+
+
 # A join side of at most this many narrow rows (tens of megabytes) is copied to every executor.
 BROADCAST_ROWS = 2_000_000
 
