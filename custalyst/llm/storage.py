@@ -42,9 +42,11 @@ BROADCAST_ROWS = 2_000_000
 
 
 def copied_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows and list entries, else unchanged.
 
     For joins against long texts: the texts then stay where they are
     scanned.  A larger side is joined by shuffling, with the same result.
     """
-    return broadcast(df) if df.count() <= max_rows else df
+    entries = [F.greatest(F.size(name), F.lit(0)) for name, kind in df.dtypes if kind.startswith("array")]
+    size = df.agg(F.sum(sum(entries, F.lit(1)))).first()[0] or 0
+    return broadcast(df) if size <= max_rows else df
