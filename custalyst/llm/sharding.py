@@ -89,6 +89,17 @@ def load_slot_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.parquet(f"{folder}/version={version}")
 
 
+def rebalance(records: DataFrame, folder: str, version: int, shards: int) -> DataFrame:
+    """Edit version ``version`` of the slot map for today's ``records`` and ``shards``, and store it as the next one.
+
+    Earlier versions stay readable, so a reader that began with one of them
+    can finish.  Storing a version that exists already is an error, so two
+    rebalancings at once can't overwrite each other.
+    """
+    current = load_slot_map(records.sparkSession, folder, version)
+    return store_slot_map(balanced_slot_map(slot_sizes(records), shards, current), folder, version + 1)
+
+
 def placed_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``records`` with shard and slot, the record's gapless place within its shard.
 
