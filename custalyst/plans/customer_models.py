@@ -1,13 +1,17 @@
 """Statistics and learned models over current customer profiles.
 
-Quantiles use a mergeable sketch; outlier trimming repeats a global
-mean/deviation aggregate; clustering, response propensity and the spend
+Quantiles use a mergeable sketch; outlier trimming sums the sorted spends once
+and looks its rounds up there; clustering, response propensity and the spend
 regression use Spark ML estimators, which train with distributed passes
 over the data and keep the fitted model for later scoring.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import cache
+
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -26,6 +30,8 @@ from custalyst.sources import read_table
 # Rank accuracy of the quantile sketch: 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 SIGMA_LIMIT = 3.0
+# A slice of the sorted spends has at most 2 to this power different values (16,384).
+SLICE_BITS = 14
 CLUSTERS = 4
 SEED = 7
 # Profiles whose customer id is divisible by this are held out from training.
@@ -57,35 +63,81 @@ def spend_outlier_trimming(spark: SparkSession, data_dir: str, sigmas: float = S
     return trimmed_outliers(_current(spark, data_dir, list(SPEND_COLUMNS)).select("customer_id", spend_total().alias("spend")), sigmas)
 
 
-def trimmed_outliers(spends: DataFrame, sigmas: float = SIGMA_LIMIT) -> DataFrame:
-    """``spends`` (customer_id, spend) with outlier_round, final_mean and final_sd.
+def spend_slices(spends: DataFrame, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """slice, spend and n: how many rows of ``spends`` have each spend, in sorted slices of bounded size."""
+    counts = (spends.groupBy("spend").agg(F.count(F.lit(1)).alias("n")).orderBy("spend")
+              .select(F.shiftright(F.monotonically_increasing_id(), slice_bits).alias("slice"), "spend", "n"))
+    folder = f"{shared_dir(spends.sparkSession)}/custalyst/spend-slices-{uuid.uuid4().hex}"
+    counts.write.parquet(folder)
+    return spends.sparkSession.read.schema(counts.schema).parquet(folder)
 
-    Each round is one global aggregate (count, mean, population deviation,
-    least and greatest spend) over the customers not yet removed.  A round
-    keeps the spends around the mean, so the two ends describe who is left.
-    Every round removes somebody, so the rounds end.
-    """
-    shared_dir(spends.sparkSession)
-    spends = spends.checkpoint()
-    spend = F.col("spend")
 
-    def left_after(rows: DataFrame, kept) -> tuple:
-        value = F.when(kept, spend)
-        return tuple(rows.agg(F.count(value), F.avg(value), F.stddev_pop(value), F.min(value), F.max(value)).first())
+def clipping_rounds(slices: DataFrame, sigmas: float = SIGMA_LIMIT) -> tuple[list[tuple[float, float]], float | None, float | None]:
+    """Least and greatest spend left after each clipping round, and the mean and deviation of the last one.
 
-    n, mean, sd, low, high = left_after(spends, F.lit(True))
+    ``slices`` come from :func:`spend_slices`.  A round keeps the spends
+    around the mean, so it adds up whole slices by their totals and reads the
+    values of the two slices at most in which its range ends.
+    """
+    # Squares of distances from a value amid the spends lose less than squares of the spends.
+    centre = slices.agg(F.sum(F.col("spend") * F.col("n")) / F.sum("n")).first()[0]
+    if centre is None:
+        return [], None, None
+    off = F.col("spend") - F.lit(centre)
+    totals = slices.groupBy("slice").agg(
+        F.min("spend").alias("low"), F.max("spend").alias("high"), F.sum("n").alias("n"),
+        F.sum(off * F.col("n")).alias("off"), F.sum(off * off * F.col("n")).alias("square")).orderBy("low").toArrow()
+    number, lows, highs, *sums = (totals[name].to_numpy() for name in totals.column_names)
+
+    @cache
+    def slice_values(k: int) -> tuple[np.ndarray, np.ndarray]:
+        # The range of spends lets the scan skip the other slices.
+        rows = slices.where((F.col("slice") == int(number[k])) & F.col("spend").between(float(lows[k]), float(highs[k])))
+        table = rows.select("spend", "n").toArrow()
+        return table["spend"].to_numpy(), table["n"].to_numpy()
+
+    def left_after(inside) -> tuple[int, float, float, float, float]:
+        first, last = inside(lows), inside(highs)
+        whole = first & last
+        n, total, square = (x[whole].sum() for x in sums)
+        ends = [*lows[whole][:1], *highs[whole][-1:]]
+        for k in np.flatnonzero(~whole & (first | last | ((lows <= mean) & (mean <= highs)))).tolist():
+            values, counts = slice_values(k)
+            kept = inside(values)
+            values, counts = values[kept], counts[kept]
+            n, total, square = n + counts.sum(), total + ((values - centre) * counts).sum(), square + ((values - centre) ** 2 * counts).sum()
+            ends += [values.min(), values.max()] if len(values) else []
+        return int(n), centre + total / n, float(np.sqrt(max(square / n - (total / n) ** 2, 0.0))), min(ends), max(ends)
+
+    mean = centre
+    n, mean, sd, low, high = left_after(np.isfinite)
     bounds = []
-    while n:
-        kept = F.abs(spend - F.lit(mean)) <= F.lit(sigmas) * F.lit(sd)
-        after = left_after(spends.where(spend.between(low, high)), kept)
+    # Equal spends have no outliers, whatever rounding leaves of their deviation.
+    while low < high and sd > 0:
+        after = left_after(lambda v: (np.abs(v - mean) <= sigmas * sd) & (low <= v) & (v <= high))
         if after[0] == n:
             break
         n, mean, sd, low, high = after
-        bounds.append(F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")))
+        bounds.append((float(low), float(high)))
+    return bounds, float(mean), sd
+
+
+def trimmed_outliers(spends: DataFrame, sigmas: float = SIGMA_LIMIT, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """``spends`` (customer_id, spend) with outlier_round, final_mean and final_sd.
+
+    A round removes the customers whose spend lies more than ``sigmas``
+    population deviations from the mean of those left.  However many rounds
+    it takes, the customers are read twice: to count their spends and to
+    mark them.
+    """
+    shared_dir(spends.sparkSession)
+    spends = spends.checkpoint()
+    bounds, mean, sd = clipping_rounds(spend_slices(spends, slice_bits), sigmas)
     # The ranges are nested: a customer leaves in the round after those that keep them.
     outlier_round = F.lit(None).cast("int")
     if bounds:
-        survived = F.size(F.filter(F.array(*bounds), lambda b: spend.between(b["low"], b["high"])))
+        ranges = F.array(*[F.struct(F.lit(low).alias("low"), F.lit(high).alias("high")) for low, high in bounds])
+        survived = F.size(F.filter(ranges, lambda b: F.col("spend").between(b["low"], b["high"])))
         outlier_round = F.when(survived < len(bounds), survived + 1)
     return spends.select(
         "customer_id", "spend", outlier_round.alias("outlier_round"),

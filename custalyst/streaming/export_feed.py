@@ -49,24 +49,35 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
     Each micro-batch writes ``batch_id=<n>`` folders with overwrite, so a
     batch replayed after a failure replaces its own output.  A line that
     lands again (same path and line number), in the same batch or a later
-    one, gives one record.
+    one, gives one record.  ``<records_dir>-files`` lists the export files of
+    every batch, so a batch reads only those earlier records that came with
+    one of its own files, and none when all its files are new.
     """
     cols = typed_record_columns()
-    ensure_folder(lines.sparkSession, records_dir)
+    files_dir = f"{records_dir}-files"
+    ensure_folder(lines.sparkSession, files_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_fields(batch)
+        spark = batch.sparkSession
+        parsed = with_fields(batch).persist()
         usable = (parsed.where(is_usable_record())
                   .select("path", "line_no", "landed_at", *[c.alias(n) for n, c in cols.items()])
                   .dropDuplicates(["path", "line_no"]))
-        stored = (batch.sparkSession.read.schema("path string, line_no long, batch_id long").parquet(records_dir)
-                  .where(F.col("batch_id") < batch_id).join(batch.select("path").distinct(), "path", "left_semi"))
-        usable = usable.join(stored, ["path", "line_no"], "left_anti")
+        earlier = (spark.read.schema("path string, batch_id long").parquet(files_dir).where(F.col("batch_id") < batch_id)
+                   .join(parsed.select("path").distinct(), "path", "left_semi").select("batch_id").distinct())
+        folders = [f"{records_dir}/batch_id={row.batch_id}" for row in earlier.collect()]
+        if folders:
+            usable = usable.join(spark.read.schema("path string, line_no long").parquet(*folders), ["path", "line_no"], "left_anti")
         rejected = (parsed.withColumn("reason", feed_reject_reason()).where(F.col("reason").isNotNull())
                     .select("path", "line_no", "branch", "value", "landed_at", "reason"))
-        usable.write.mode("overwrite").parquet(f"{records_dir}/batch_id={batch_id}")
+        written = f"{records_dir}/batch_id={batch_id}"
+        usable.write.mode("overwrite").parquet(written)
         rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        (spark.read.schema("path string").parquet(written).distinct()
+         .write.mode("overwrite").parquet(f"{files_dir}/batch_id={batch_id}"))
+        parsed.unpersist()
 
+    ensure_folder(lines.sparkSession, records_dir)
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
 

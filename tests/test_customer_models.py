@@ -39,11 +39,7 @@ def test_quantiles_within_rank_error(spark, folder):
             assert math.floor((q - 0.01) * n) <= at_most <= math.ceil((q + 0.01) * n)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_outlier_trimming_matches_brute_force(spark, folder):
-    data_dir = os.path.join(data_root(), folder)
-    rows = _current_spends(spark, data_dir).collect()
-    spend = {r.customer_id: r.spend for r in rows}
+def _assert_trimmed(rows, spend):
     left, removed, number = dict(spend), {}, 0
     while True:
         number += 1
@@ -55,12 +51,35 @@ def test_outlier_trimming_matches_brute_force(spark, folder):
         for c in out:
             removed[c] = number
             del left[c]
-    got = cm.spend_outlier_trimming(spark, data_dir).collect()
-    assert len(got) == len(spend)
-    for r in got:
+    assert len(rows) == len(spend)
+    for r in rows:
         assert r.outlier_round == removed.get(r.customer_id)
         assert math.isclose(r.final_mean, mean, rel_tol=1e-9)
-        assert math.isclose(r.final_sd, sd, rel_tol=1e-9)
+        assert math.isclose(r.final_sd, sd, rel_tol=1e-9, abs_tol=1e-9)
+    return number
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outlier_trimming_matches_brute_force(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    spend = {r.customer_id: r.spend for r in _current_spends(spark, data_dir).collect()}
+    _assert_trimmed(cm.spend_outlier_trimming(spark, data_dir).collect(), spend)
+
+
+@pytest.mark.parametrize("slice_bits", [0, 3, 14])
+def test_outlier_trimming_over_many_slices(spark, slice_bits):
+    # Long tails on both sides, many equal spends and both ends of the range inside slices.
+    draw = np.random.default_rng(4)
+    values = np.round(np.concatenate([draw.normal(500, 20, 900), draw.pareto(1.2, 200) * 300, -draw.pareto(1.5, 100) * 90, np.full(150, 510.0)]), 2)
+    spend = dict(enumerate(values.tolist()))
+    rows = cm.trimmed_outliers(spark.createDataFrame(list(spend.items()), "customer_id long, spend double"), slice_bits=slice_bits).collect()
+    assert _assert_trimmed(rows, spend) > 5
+
+
+def test_outlier_trimming_of_equal_spends_and_of_none(spark):
+    equal = {i: 0.1 for i in range(7)}
+    _assert_trimmed(cm.trimmed_outliers(spark.createDataFrame(list(equal.items()), "customer_id long, spend double")).collect(), equal)
+    assert cm.trimmed_outliers(spark.createDataFrame([], "customer_id long, spend double")).count() == 0
 
 
 def test_clusters_assign_nearest_centre(spark, scratch, sf001):

@@ -66,6 +66,28 @@ def test_line_landing_again_in_a_later_batch_gives_one_record(spark, scratch, sf
     assert records.count() == records.distinct().count() > 0
 
 
+def test_a_batch_reads_only_records_of_its_own_files(spark, scratch, sf0001):
+    lines = read_table(spark, sf0001, "profile_lines")
+    paths = sorted(r.path for r in lines.select("path").distinct().collect())
+    first, second = lines.where(lines.path <= paths[len(paths) // 2]), lines.where(lines.path > paths[len(paths) // 2])
+
+    def land(part):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        ef.ingest_export_lines(ef.landing_stream(spark, f"{scratch}/landing", lines.schema),
+                               f"{scratch}/records", f"{scratch}/quarantine", f"{scratch}/checkpoint")
+
+    land(first)
+    # Without the records of the first batch, a batch of new files must still work.
+    os.rename(f"{scratch}/records/batch_id=0", f"{scratch}/aside")
+    land(second)
+    os.rename(f"{scratch}/aside", f"{scratch}/records/batch_id=0")
+    land(lines)
+    records = spark.read.parquet(f"{scratch}/records")
+    keys = records.select("path", "line_no")
+    assert keys.count() == keys.distinct().count() > 0
+    assert {r.batch_id for r in records.select("batch_id").distinct().collect()} == {0, 1}
+
+
 @pytest.mark.parametrize("job", [
     ef.profile_feed_ingest, ef.streaming_spend_totals_by_education, ef.streaming_top_education_by_spend])
 def test_empty_export_gives_an_empty_result(spark, scratch, sf0001, job):
