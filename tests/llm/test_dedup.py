@@ -117,6 +117,31 @@ def test_copies_are_found_behind_earlier_variants_and_common_lines(spark):
     assert len(want) >= 30 * 11 and want <= covered
 
 
+def test_changed_copies_are_found_behind_earlier_variants_and_common_lines(spark):
+    settings = [(n, before) for n in (56, 80) for before in ("nothing", "lines", "one variant", "three variants")]
+    texts, wanted = [], {}
+    draw = np.random.default_rng(8)
+    for k, setting in enumerate(settings * 40):
+        n, before = setting
+        passage = prose(10_000 + k, n).split()
+
+        def changed(*places):
+            return ["changed" if i in places else w for i, w in enumerate(passage)]
+
+        earlier = {"nothing": [], "lines": [passage[i:i + 16] for i in range(0, n, 16)]}.get(before)
+        if earlier is None:
+            # Two changed words leave a similarity just below the limit.
+            earlier = [changed(12 + 5 * j, n - 20 + 4 * j) for j in range(1 if before == "one variant" else 3)]
+        copy = changed(int(draw.integers(12, n - 12)))
+        wanted[len(texts) + len(earlier) + 1] = setting
+        texts += [*earlier, passage, copy]
+    docs = [(i, f"{prose(20_000 + i, 40)} {' '.join(words)} {prose(40_000 + i, 40)}") for i, words in enumerate(texts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    whole = {r.doc_id for r in found if r.similarity >= 0.8 and r.first_word <= 40 and r.first_word + r.n_words >= 40 + wanted.get(r.doc_id, (1000,))[0]}
+    recall = {setting: sum(i in whole for i, of in wanted.items() if of == setting) / 40 for setting in settings}
+    assert min(recall.values()) >= 0.9, recall
+
+
 def test_one_changed_word_leaves_a_passage_of_the_least_length_whole():
     for n, places in ((50, [25]), (53, [26]), (100, [20, 27]), (100, [33, 66])):
         words = prose(70, n).split()
