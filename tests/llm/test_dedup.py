@@ -151,3 +151,26 @@ def test_one_changed_word_leaves_a_passage_of_the_least_length_whole():
             for k, part in enumerate((words, changed)))
         (first, last, similarity), = passage_dedup.shared_stretches(own, other)
         assert (first, last - first + passage_dedup.SHINGLE_WORDS) == (30, n) and similarity >= 0.8
+
+
+def test_windows_name_the_document_before_theirs_across_batches_and_slices(spark):
+    draw = np.random.default_rng(3)
+    rows = sorted({(int(s), int(d), int(a)) for s, d, a in zip(draw.integers(0, 4, 3000), draw.integers(0, 400, 3000), draw.integers(0, 9, 3000))})
+    first, want = {}, set()
+    for signature, doc_id, at in rows:
+        first.setdefault((signature, doc_id), at)
+    holders = sorted(first)
+    before = {b: a for a, b in zip(holders, holders[1:]) if a[0] == b[0]}
+    for signature, doc_id, at in rows:
+        if (signature, doc_id) in before:
+            holder = before[signature, doc_id]
+            want.add((signature, doc_id, at, holder[1], first[holder]))
+    windows = spark.createDataFrame([(s, d, a, a, a + 50) for s, d, a in rows], "signature long, doc_id long, lo int, at int, hi int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = passage_dedup.with_previous_holder(windows).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found) == len(want) and {(r.signature, r.doc_id, r.at, r.previous.doc_id, r.previous.at) for r in found} == want
