@@ -18,7 +18,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custalyst.operators.metrics import SPEND_COLUMNS
@@ -79,15 +79,16 @@ def clipping_rounds(slices: DataFrame, sigmas: float = SIGMA_LIMIT) -> tuple[lis
     around the mean, so it adds up whole slices by their totals and reads the
     values of the two slices at most in which its range ends.
     """
-    # Squares of distances from a value amid the spends lose less than squares of the spends.
-    centre = slices.agg(F.sum(F.col("spend") * F.col("n")) / F.sum("n")).first()[0]
-    if centre is None:
+    mean = slices.agg(F.sum(F.col("spend") * F.col("n")) / F.sum("n")).first()[0]
+    if mean is None:
         return [], None, None
-    off = F.col("spend") - F.lit(centre)
-    totals = slices.groupBy("slice").agg(
+    # Distances within a slice stay exact however far the largest spends lie from it.
+    off = F.col("spend") - F.min("spend").over(Window.partitionBy("slice"))
+    totals = slices.withColumn("off", off).groupBy("slice").agg(
         F.min("spend").alias("low"), F.max("spend").alias("high"), F.sum("n").alias("n"),
-        F.sum(off * F.col("n")).alias("off"), F.sum(off * off * F.col("n")).alias("square")).orderBy("low").toArrow()
-    number, lows, highs, *sums = (totals[name].to_numpy() for name in totals.column_names)
+        F.sum(F.col("off") * F.col("n")).alias("off"), F.sum(F.col("off") * F.col("off") * F.col("n")).alias("square")).orderBy("low").toArrow()
+    number, lows, highs, sizes, offs, squares = (totals[name].to_numpy() for name in totals.column_names)
+    means, spreads = lows + offs / sizes, np.maximum(squares - offs ** 2 / sizes, 0.0)
 
     @cache
     def slice_values(k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,17 +100,21 @@ def clipping_rounds(slices: DataFrame, sigmas: float = SIGMA_LIMIT) -> tuple[lis
     def left_after(inside) -> tuple[int, float, float, float, float]:
         first, last = inside(lows), inside(highs)
         whole = first & last
-        n, total, square = (x[whole].sum() for x in sums)
+        parts = list(zip(sizes[whole], means[whole], spreads[whole]))
         ends = [*lows[whole][:1], *highs[whole][-1:]]
         for k in np.flatnonzero(~whole & (first | last | ((lows <= mean) & (mean <= highs)))).tolist():
             values, counts = slice_values(k)
             kept = inside(values)
             values, counts = values[kept], counts[kept]
-            n, total, square = n + counts.sum(), total + ((values - centre) * counts).sum(), square + ((values - centre) ** 2 * counts).sum()
-            ends += [values.min(), values.max()] if len(values) else []
-        return int(n), centre + total / n, float(np.sqrt(max(square / n - (total / n) ** 2, 0.0))), min(ends), max(ends)
+            if len(values):
+                middle = np.average(values, weights=counts)
+                parts.append((counts.sum(), middle, ((values - middle) ** 2 * counts).sum()))
+                ends += [values.min(), values.max()]
+        n, middles, spread = (np.array(x) for x in zip(*parts))
+        middle = np.average(middles, weights=n)
+        sd = np.sqrt((spread.sum() + ((middles - middle) ** 2 * n).sum()) / n.sum())
+        return int(n.sum()), float(middle), float(sd), min(ends), max(ends)
 
-    mean = centre
     n, mean, sd, low, high = left_after(np.isfinite)
     bounds = []
     # Equal spends have no outliers, whatever rounding leaves of their deviation.
