@@ -174,3 +174,20 @@ def test_windows_name_the_document_before_theirs_across_batches_and_slices(spark
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(found) == len(want) and {(r.signature, r.doc_id, r.at, r.previous.doc_id, r.previous.at) for r in found} == want
+
+
+def test_changed_copies_are_found_between_variants_on_both_sides(spark):
+    texts, wanted = [], set()
+    for k in range(60):
+        passage = prose(70_000 + k, 56).split()
+
+        def changed(*places):
+            return ["changed" if i in places else w for i, w in enumerate(passage)]
+
+        # Two changed words leave a similarity below the limit; the one of the copy does not.
+        texts += [changed(14, 40), changed(20, 34), passage, changed(10, 46), changed(17, 37), changed(28)]
+        wanted.add((len(texts) - 1, len(texts) - 4))
+    docs = [(i, f"{prose(80_000 + i, 40)} {' '.join(words)} {prose(90_000 + i, 40)}") for i, words in enumerate(texts)]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    whole = {(r.doc_id, r.of_doc_id) for r in found if r.similarity >= 0.8 and r.first_word <= 40 and r.first_word + r.n_words >= 96}
+    assert len(wanted & whole) >= 0.9 * len(wanted)
