@@ -191,3 +191,17 @@ def test_changed_copies_are_found_between_variants_on_both_sides(spark):
     found = passage_dedup.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     whole = {(r.doc_id, r.of_doc_id) for r in found if r.similarity >= 0.8 and r.first_word <= 40 and r.first_word + r.n_words >= 96}
     assert len(wanted & whole) >= 0.9 * len(wanted)
+
+
+def test_changed_copies_between_variants_are_cut(spark):
+    texts, copies = [], []
+    for k in range(40):
+        passage = prose(110_000 + k, 56).split()
+        for places in ((14, 40), (20, 34), (), (10, 46), (17, 37), (28,)):
+            texts.append(["changed" if i in places else w for i, w in enumerate(passage)])
+        copies.append(len(texts) - 1)
+    docs = [(i, f"{prose(120_000 + i, 40)} {' '.join(words)} {prose(130_000 + i, 40)}") for i, words in enumerate(texts)]
+    cut = passage_dedup.without_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    n_words = {r.doc_id: len(r.text.split()) for r in cut}
+    assert len(n_words) == len(docs)
+    assert sum(n_words[i] <= 82 for i in copies) >= 0.9 * len(copies)
