@@ -51,7 +51,9 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
     lands again (same path and line number), in the same batch or a later
     one, gives one record.  ``<records_dir>-files`` lists the export files of
     every batch, so a batch reads only those earlier records that came with
-    one of its own files, and none when all its files are new.
+    one of its own files, and none when all its files are new.  The lines are
+    read again for each output: split into fields, they take many times the
+    size of their files.
     """
     cols = typed_record_columns()
     files_dir = f"{records_dir}-files"
@@ -59,12 +61,12 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = with_fields(batch).persist()
+        parsed = with_fields(batch)
         usable = (parsed.where(is_usable_record())
                   .select("path", "line_no", "landed_at", *[c.alias(n) for n, c in cols.items()])
                   .dropDuplicates(["path", "line_no"]))
         earlier = (spark.read.schema("path string, batch_id long").parquet(files_dir).where(F.col("batch_id") < batch_id)
-                   .join(parsed.select("path").distinct(), "path", "left_semi").select("batch_id").distinct())
+                   .join(batch.select("path").distinct(), "path", "left_semi").select("batch_id").distinct())
         folders = [f"{records_dir}/batch_id={row.batch_id}" for row in earlier.collect()]
         if folders:
             usable = usable.join(spark.read.schema("path string, line_no long").parquet(*folders), ["path", "line_no"], "left_anti")
@@ -75,7 +77,6 @@ def ingest_export_lines(lines: DataFrame, records_dir: str, quarantine_dir: str,
         rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         (spark.read.schema("path string").parquet(written).distinct()
          .write.mode("overwrite").parquet(f"{files_dir}/batch_id={batch_id}"))
-        parsed.unpersist()
 
     ensure_folder(lines.sparkSession, records_dir)
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)

@@ -128,3 +128,12 @@ def test_device_counts_do_not_depend_on_the_order_of_files(spark, scratch, sf001
     vs.publish_device_counts(ef.landing_stream(spark, landing, visits.schema), f"{scratch}/devices", f"{scratch}/checkpoint")
     assert_same_rows(read_current(spark, f"{scratch}/devices").select("device", "visits", "purchases", "revenue"), sf001,
                      vs.DEVICE_VISIT_COUNTS_STREAM_SQL)
+
+
+def test_ingest_does_not_hold_split_lines(spark, sf0001, scratch, monkeypatch):
+    held = []
+    kind = type(spark.range(1))
+    monkeypatch.setattr(kind, "persist", lambda df, *level: held.append(df) or df)
+    monkeypatch.setattr(kind, "unpersist", lambda df, *blocking: df)
+    assert ef.profile_feed_ingest(spark, sf0001, scratch).count() > 0
+    assert not held
