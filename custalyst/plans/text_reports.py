@@ -18,10 +18,10 @@ from custalyst.sinks import sink_ordered_text
 from custalyst.sources import scan_text_lines
 
 
-def first_text_line(spark: SparkSession, path: str | list[str]) -> str | None:
-    """The first line of the first file by path that has one; only the starts of files are read."""
-    for file in sorted(scan_text_lines(spark, path).inputFiles(), key=unquote):
-        start = spark.read.text(unquote(file)).where("_metadata.file_block_start = 0").first()
+def first_text_line(lines: DataFrame) -> str | None:
+    """The first line of the first file of ``lines`` by path that has one; only the starts of files are read."""
+    for file in sorted(lines.inputFiles(), key=unquote):
+        start = lines.sparkSession.read.text(unquote(file)).where("_metadata.file_block_start = 0").first()
         if start is not None:
             return start["value"]
     return None
@@ -58,7 +58,9 @@ def reports_from_text(spark: SparkSession, landing: str, out_dir: str, k: int =
     Returns the report lines with ``report, position, key, value``.
     """
     shared_dir(spark)
-    measures = line_measures(scan_text_lines(spark, landing).select("value"), first_text_line(spark, landing)).checkpoint()
+    # The folder is listed once for both.
+    lines = scan_text_lines(spark, landing)
+    measures = line_measures(lines.select("value"), first_text_line(lines)).checkpoint()
     totals = measures.where("education IS NOT NULL").groupBy("education").agg(F.sum("spend").alias("total"))
     rates = measures.where("year IS NOT NULL").groupBy("year").agg(
         F.sum("purchases").alias("purchases"), F.sum("visits").alias("visits")).withColumn("rate", safe_ratio("purchases", "visits"))

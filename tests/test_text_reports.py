@@ -9,6 +9,7 @@ import pytest
 
 from custalyst.__main__ import main
 from custalyst.plans import text_reports
+from custalyst.sources import scan_text_lines
 
 
 def record(education: str, spend: str, enrolled: str = "04-09-2012", purchases: str = "2", visits: str = "4", response: str = "1") -> str:
@@ -52,3 +53,18 @@ def test_folder_without_lines(spark, scratch):
     os.makedirs(f"{scratch}/in")
     open(f"{scratch}/in/a.csv", "w").close()
     assert text_reports.reports_from_text(spark, f"{scratch}/in", f"{scratch}/out").count() == 0
+
+
+def test_landing_folder_is_listed_once(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.csv", "w") as out:
+        out.write("ID,Year_Birth\n")
+    listed = []
+
+    def scan(spark, path):
+        listed.append(path)
+        return scan_text_lines(spark, path)
+
+    monkeypatch.setattr(text_reports, "scan_text_lines", scan)
+    text_reports.reports_from_text(spark, f"{scratch}/landing", f"{scratch}/reports")
+    assert listed == [f"{scratch}/landing"]
