@@ -205,3 +205,20 @@ def test_changed_copies_between_variants_are_cut(spark):
     n_words = {r.doc_id: len(r.text.split()) for r in cut}
     assert len(n_words) == len(docs)
     assert sum(n_words[i] <= 82 for i in copies) >= 0.9 * len(copies)
+
+
+def test_common_lines_alone_do_not_pair_documents(spark):
+    line, passage = prose(140_000, 12), prose(140_001, 56).split()
+    changed = " ".join([*passage[:28], "changed", *passage[29:]])
+    texts = [f"{prose(141_000 + i, 60)} {line} {prose(142_000 + i, 60)}" for i in range(60)]
+    texts += [f"{prose(143_000 + i, 60)} {part} {prose(144_000 + i, 60)}" for i, part in enumerate((" ".join(passage), changed))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    windows = passage_dedup.shared_windows(passage_dedup.document_windows(docs))
+    places = passage_dedup.agreeing_places(windows, spark.createDataFrame([], "doc_id long, lo int, hi int"))
+
+    def pairs(rows, *keys):
+        other = rows.select(*keys, rows["doc_id"].alias("of_id"))
+        return {tuple(r) for r in rows.join(other, list(keys)).where("of_id < doc_id").select("of_id", "doc_id").collect()}
+
+    assert len(pairs(places, "signature")) > 60
+    assert pairs(passage_dedup.by_side(places), "signature", "side") == {(60, 61)}
