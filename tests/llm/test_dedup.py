@@ -222,3 +222,17 @@ def test_common_lines_alone_do_not_pair_documents(spark):
 
     assert len(pairs(places, "signature")) > 60
     assert pairs(passage_dedup.by_side(places), "signature", "side") == {(60, 61)}
+
+
+def test_a_repeated_word_pairs_two_documents_once(spark):
+    # Made up for the test: one word over and over, as in a damaged text.
+    texts = [f"{prose(150_000 + i, 60)} {'re ' * 300}{prose(151_000 + i, 60)}" for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    windows = passage_dedup.shared_windows(passage_dedup.document_windows(docs))
+    places = passage_dedup.agreeing_places(windows, spark.createDataFrame([], "doc_id long, lo int, hi int")).localCheckpoint()
+    assert places.groupBy("signature", "doc_id").count().agg({"count": "max"}).first()[0] > 100
+    pairs = passage_dedup.with_earlier_documents(places, places)
+    found = Counter((r.signature, r.side, r.other.doc_id, r.doc_id) for r in pairs.collect())
+    assert {key[2:] for key in found} == {(0, 1), (0, 2), (1, 2)} and set(found.values()) == {1}
+    reach = {(r.of_id, r.doc_id): (r.lo, r.hi, r.of_lo, r.of_hi) for r in passage_dedup.candidate_places(pairs, "end").collect()}
+    assert all(lo <= 60 and hi >= 355 and of_lo <= 60 and of_hi >= 355 for lo, hi, of_lo, of_hi in reach.values())
